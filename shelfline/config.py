@@ -48,3 +48,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/shelfline/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def table_root(spark: SparkSession, table: str) -> str:
+    """Stable folder of a stored table under the shared folder; versions live inside it."""
+    return f"{shared_dir(spark)}/shelfline/tables/{table}"

@@ -109,19 +109,19 @@ def _tokens_sql(col: str) -> str:
     return f"regexp_extract_all(lower({col}), '{_SQL_PATTERN}', 0)"
 
 
-_LIGHT_HITS = f"SELECT * FROM product WHERE list_contains({_tokens_sql('name')}, 'light')"
+LIGHT_HITS_SQL = f"SELECT * FROM product WHERE list_contains({_tokens_sql('name')}, 'light')"
 
 SEARCH_TERM_PAGE_SQL = f"""
 SELECT position, product_id, name, brandname, short_description, department, long_description_path,
        image_paths, video_paths, sku, upc, product_tags, rating_count, avg_rating, price, location_with_stock
 FROM (SELECT row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, product_id) AS position, *
-      FROM ({_LIGHT_HITS}) h) t
+      FROM ({LIGHT_HITS_SQL}) h) t
 WHERE position BETWEEN 11 AND 20
 """
 
 RATING_HISTOGRAM_SQL = f"""
 SELECT b::DOUBLE AS bucket_start,
-       (SELECT count(*) FROM ({_LIGHT_HITS}) h
+       (SELECT count(*) FROM ({LIGHT_HITS_SQL}) h
          WHERE h.avg_rating::DECIMAL(12,2) >= b AND h.avg_rating::DECIMAL(12,2) < b + 1) AS hits
 FROM range(0, 5) r(b)
 """
@@ -131,9 +131,9 @@ SELECT field, value, hits FROM (
   SELECT field, value, count(*) AS hits,
          row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, value) AS rk
   FROM (
-    SELECT DISTINCT 'product_tags' AS field, unnest(product_tags) AS value, product_id FROM ({_LIGHT_HITS}) h
-    UNION ALL SELECT 'brandname', brandname, product_id FROM ({_LIGHT_HITS}) h WHERE brandname IS NOT NULL
-    UNION ALL SELECT 'department', department, product_id FROM ({_LIGHT_HITS}) h WHERE department IS NOT NULL
+    SELECT DISTINCT 'product_tags' AS field, unnest(product_tags) AS value, product_id FROM ({LIGHT_HITS_SQL}) h
+    UNION ALL SELECT 'brandname', brandname, product_id FROM ({LIGHT_HITS_SQL}) h WHERE brandname IS NOT NULL
+    UNION ALL SELECT 'department', department, product_id FROM ({LIGHT_HITS_SQL}) h WHERE department IS NOT NULL
   ) v WHERE value IS NOT NULL
   GROUP BY field, value
 ) t WHERE rk <= 10
@@ -148,7 +148,7 @@ SELECT 'avg_rating' AS field, printf('%.1f', bucket_start) AS value, hits FROM (
 
 SORT_BY_NAME_SQL = f"""
 SELECT position, product_id, name FROM (
-  SELECT row_number() OVER (ORDER BY name, product_id) AS position, product_id, name FROM ({_LIGHT_HITS}) h
+  SELECT row_number() OVER (ORDER BY name, product_id) AS position, product_id, name FROM ({LIGHT_HITS_SQL}) h
 ) t WHERE position <= 10
 """
 
