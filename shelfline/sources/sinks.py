@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 LOG_DIR = "_versions"
 
@@ -43,33 +44,50 @@ def publish_table(
     table_root: str,
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
+    through_batch: int = -1,
 ) -> str:
     """Write a new version of the table under ``table_root`` and record it as current.
 
     The version is written to its own folder first; only after that write has
     committed is a one-row record appended to the table's version log, so the
     previous version stays current and readable until the new one is complete.
+    ``through_batch`` records the last stream batch a snapshot includes.
     Returns the new version's folder.
     """
     spark = df.sparkSession
     stamp = int(time.time() * 1000)
     version = f"{table_root.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
     write_table(df, version, sort_by=sort_by, partition_by=partition_by)
-    record = spark.createDataFrame([(version, stamp)], "path string, published_ms long")
+    record = spark.createDataFrame(
+        [(version, stamp, through_batch)], "path string, published_ms long, through_batch long"
+    )
     record.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/{LOG_DIR}")
     return version
 
 
-def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the newest published version of a table, or None if none is published."""
-    log = f"{table_root.rstrip('/')}/{LOG_DIR}"
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing has been written there yet."""
     try:
-        rows = spark.read.parquet(log).agg(F.max_by("path", "published_ms").alias("p")).collect()
-    except Exception as err:  # no version published yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return rows[0]["p"] if rows else None
+
+
+def current_record(spark: SparkSession, table_root: str) -> tuple[str, int] | None:
+    """(folder, through_batch) of the newest published version, or None if none is published."""
+    log = read_if_exists(spark, f"{table_root.rstrip('/')}/{LOG_DIR}")
+    if log is None:
+        return None
+    best = log.agg(F.max_by(F.struct("path", "through_batch"), "published_ms").alias("v")).collect()[0]["v"]
+    return (best["path"], best["through_batch"]) if best else None
+
+
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the newest published version of a table, or None if none is published."""
+    record = current_record(spark, table_root)
+    return record[0] if record else None
 
 
 def read_current(spark: SparkSession, table_root: str, fmt: str = "parquet") -> DataFrame:
