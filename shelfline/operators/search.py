@@ -71,13 +71,13 @@ def search_page(
 
 def _field_values(field: str, dtype_is_array: bool) -> Column:
     """Array of (field, value) structs a product contributes to a field facet."""
+    empty = F.array().cast("array<struct<field:string,value:string>>")
     if dtype_is_array:
         vals = F.filter(F.array_distinct(F.col(field)), lambda v: v.isNotNull())
-        return F.transform(vals, lambda v: F.struct(F.lit(field).alias("field"), v.cast("string").alias("value")))
+        pairs = F.transform(vals, lambda v: F.struct(F.lit(field).alias("field"), v.cast("string").alias("value")))
+        return F.coalesce(pairs, empty)
     one = F.struct(F.lit(field).alias("field"), F.col(field).cast("string").alias("value"))
-    return F.when(F.col(field).isNotNull(), F.array(one)).otherwise(
-        F.array().cast("array<struct<field:string,value:string>>")
-    )
+    return F.when(F.col(field).isNotNull(), F.array(one)).otherwise(empty)
 
 
 def facet_fields(hits: DataFrame, fields: Sequence[str], limit: int = 10) -> DataFrame:
