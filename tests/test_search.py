@@ -69,5 +69,5 @@ def test_suggest_prefix_rules(spark):
 
     d = SG.build_dictionary(products)
     assert [r["product_id"] for r in SG.suggest(d, "Lig").collect()] == ["6", "1", "2", "5", "4"]
-    assert [r["product_id"] for r in SG.suggest(d, "light de").collect()] == ["5"]
+    assert [r["product_id"] for r in SG.suggest(d, "light de").collect()] == ["2", "5"]
     assert SG.suggest(d, "  ").count() == 0
