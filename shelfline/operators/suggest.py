@@ -36,7 +36,7 @@ def suggest(dictionary: DataFrame, text: str, count: int = 10,
         entries = entries.filter(F.col("context").isin(list(contexts)))
     qt = query_tokens(text)
     n = F.size(qt)
-    last = F.element_at(qt, -1)
+    last = F.try_element_at(qt, F.lit(-1))
     # A cheap substring test on the last typed token runs before tokenizing the term.
     cheap = F.lower(F.col("term")).contains(last)
     term_tokens = tokens(F.col("term"))
