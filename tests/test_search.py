@@ -71,3 +71,17 @@ def test_suggest_prefix_rules(spark):
     assert [r["product_id"] for r in SG.suggest(d, "Lig").collect()] == ["6", "1", "2", "5", "4"]
     assert [r["product_id"] for r in SG.suggest(d, "light de").collect()] == ["2", "5"]
     assert SG.suggest(d, "  ").count() == 0
+
+
+def test_postings_lookup_equals_scan(spark, sf01):
+    from shelfline.operators import index as IX
+    from shelfline.sources.tables import read_table
+
+    products = read_table(spark, sf01, "product")
+    postings = IX.build_postings(products).persist()
+    for field, word in (("name", "light"), ("short_description", "light"), ("short_description", "3.5mm"),
+                        ("short_description", "o'clock"), ("name", "lig")):
+        by_index = {r[0] for r in IX.products_with_token(postings, field, word).collect()}
+        by_scan = {r[0] for r in S.filter_term(products, field, word).select("product_id").collect()}
+        assert by_index == by_scan, (field, word)
+    postings.unpersist()
