@@ -1,9 +1,10 @@
 """Time buckets for the event rollups.
 
-Message times are UTC wall-clock timestamps without zone. Bucket starts are
-computed without the session time zone: second, minute, hour and day buckets
-by flooring epoch milliseconds, month and year buckets from the calendar
-fields. Labels are epoch milliseconds as decimal text.
+Message times are UTC wall-clock timestamps without zone (TIMESTAMP_NTZ).
+Epoch milliseconds are computed from the calendar date and clock fields, and
+bucket starts by integer arithmetic on them (second to day) or by calendar
+dates (month and year), so no step passes through the session time zone.
+Labels are epoch milliseconds as decimal text.
 
 The stored rollup table labels a month by 00:00 of the day before the month's
 first day and a year by 00:00 of 31 December of the year before; that is the
@@ -27,36 +28,54 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _epoch_date() -> Column:
+    return F.lit("1970-01-01").cast(T.DateType())
+
+
 def as_wallclock(ts) -> Column:
-    """A timestamp column as a zone-free wall-clock timestamp."""
+    """A timestamp column as a wall-clock timestamp without zone (no-op for TIMESTAMP_NTZ)."""
     return _col(ts).cast(T.TimestampNTZType())
 
 
 def epoch_millis(ts) -> Column:
     """Milliseconds since 1970-01-01 00:00 of a UTC wall-clock timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    return F.timestamp_diff("MILLISECOND", epoch, as_wallclock(ts))
+    wall = as_wallclock(ts)
+    days = F.datediff(F.to_date(wall), _epoch_date()).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), wall)  # seconds with the sub-second fraction
+    return (
+        days * F.lit(DAY_MS)
+        + F.hour(wall).cast("long") * F.lit(3_600_000)
+        + F.minute(wall).cast("long") * F.lit(60_000)
+        + F.floor(seconds * F.lit(1000)).cast("long")
+    )
 
 
-def bucket_start_millis(ts, grain: str, label_style: str = "stored") -> Column:
-    """Epoch milliseconds of the label of ``ts``'s bucket at ``grain``."""
+def _floor_to(ms: Column, size: int) -> Column:
+    return ms - F.pmod(ms, F.lit(size).cast("long"))
+
+
+def bucket_start_from_millis(ms, grain: str, label_style: str = "stored") -> Column:
+    """Epoch milliseconds of the label of the bucket holding epoch time ``ms``."""
+    ms = _col(ms).cast("long")
     if grain in _FIXED_MS:
-        size = _FIXED_MS[grain]
-        ms = epoch_millis(ts)
-        return F.floor(ms / F.lit(size)).cast("long") * F.lit(size)
-    wall = as_wallclock(ts)
+        return _floor_to(ms, _FIXED_MS[grain])
+    date = F.date_add(_epoch_date(), (_floor_to(ms, DAY_MS) / F.lit(DAY_MS)).cast("int"))
     if grain == "month":
-        start = F.make_timestamp_ntz(F.year(wall), F.month(wall), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        first = F.make_date(F.year(date), F.month(date), F.lit(1))
     elif grain == "year":
-        start = F.make_timestamp_ntz(F.year(wall), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        first = F.make_date(F.year(date), F.lit(1), F.lit(1))
     else:
         raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
-    ms = epoch_millis(start)
     if label_style == "stored":
-        ms = ms - F.lit(DAY_MS)
+        first = F.date_sub(first, 1)
     elif label_style != "calendar":
         raise ValueError(f"unknown label style {label_style!r}")
-    return ms
+    return F.datediff(first, _epoch_date()).cast("long") * F.lit(DAY_MS)
+
+
+def bucket_start_millis(ts, grain: str, label_style: str = "stored") -> Column:
+    """Epoch milliseconds of the label of ``ts``'s bucket at ``grain``."""
+    return bucket_start_from_millis(epoch_millis(ts), grain, label_style)
 
 
 def bucket_label(ts, grain: str, label_style: str = "stored") -> Column:
@@ -64,7 +83,6 @@ def bucket_label(ts, grain: str, label_style: str = "stored") -> Column:
     return bucket_start_millis(ts, grain, label_style).cast("string")
 
 
-def millis_to_wallclock(ms) -> Column:
-    """Epoch milliseconds back to a UTC wall-clock timestamp (zone-free)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    return F.timestamp_add("MILLISECOND", _col(ms), epoch)
+def label_from_millis(ms, grain: str, label_style: str = "stored") -> Column:
+    """Bucket label of epoch time ``ms`` at ``grain`` as decimal text."""
+    return bucket_start_from_millis(ms, grain, label_style).cast("string")

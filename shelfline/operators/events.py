@@ -79,10 +79,9 @@ def per_second_counts(messages: DataFrame, group: Column) -> DataFrame:
 
 def fan_out(per_second: DataFrame, grains: Sequence[str], label_style: str = "stored", sub_group: str = "") -> DataFrame:
     """Per-second counts rolled up to every grain as rollup rows."""
-    wall = TG.millis_to_wallclock(F.col("_sec"))
     labels = F.array(
         *[
-            F.struct(F.lit(g).alias("rollup_type"), TG.bucket_label(wall, g, label_style).alias("rollup_time"))
+            F.struct(F.lit(g).alias("rollup_type"), TG.label_from_millis("_sec", g, label_style).alias("rollup_time"))
             for g in grains
         ]
     )

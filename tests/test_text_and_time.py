@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from shelfline.functions import text, timegrain as TG
@@ -31,15 +32,21 @@ def test_bucket_labels_calendar_and_stored(spark):
     assert stored[:4] == calendar[:4]
 
 
-def test_bucket_labels_ignore_session_time_zone(spark):
-    before = _labels(spark, "2025-12-31 23:59:59.999", "stored")
+@pytest.mark.parametrize("ts", ["2025-12-31 23:59:59.999", "2025-07-01 00:30:00", "1969-12-31 23:59:59.5"])
+def test_bucket_labels_ignore_session_time_zone(spark, ts):
+    before = _labels(spark, ts, "stored")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert _labels(spark, "2025-12-31 23:59:59.999", "stored") == before
+        assert _labels(spark, ts, "stored") == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_summer_labels(spark):
+    assert _labels(spark, "2025-07-01 00:30:00.250", "calendar") == [
+        "1751329800000", "1751329800000", "1751328000000", "1751328000000", "1751328000000", "1735689600000"]
+
+
 def test_year_end_falls_in_different_buckets(spark):
     a = _labels(spark, "2023-12-31 23:59:59.999", "stored")
     b = _labels(spark, "2024-01-01 00:00:00", "stored")
