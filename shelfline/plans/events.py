@@ -77,7 +77,7 @@ def rollup_merge(spark: SparkSession, root: str) -> DataFrame:
     """Add the messages' counts to the stored totals and publish the merged table."""
     version = publish_table(
         merged_rollups(spark, root), table_root(spark, "rollup"),
-        sort_by=schemas.ROLLUP_KEY, partition_by=["rollup_type"],
+        sort_by=schemas.ROLLUP_KEY, partition_by=["rollup_type"], global_sort=False,
     )
     return spark.read.parquet(version).select(*schemas.ROLLUP_COLUMNS)
 

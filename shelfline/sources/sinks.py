@@ -27,11 +27,20 @@ def write_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     mode: str = "errorifexists",
+    global_sort: bool = True,
 ) -> str:
-    """Write ``df`` to ``path``, range-sorted by ``sort_by`` and partitioned by ``partition_by``."""
+    """Write ``df`` to ``path`` sorted by ``sort_by`` and partitioned by ``partition_by``.
+
+    With ``global_sort`` the rows are range-partitioned first, so files hold
+    disjoint key ranges (this samples the input once more). Without it each
+    task sorts its own rows, which suits data already partitioned by its key,
+    such as the output of an aggregation.
+    """
     out = df
-    if sort_by:
+    if sort_by and global_sort:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*partition_by, *sort_by)
+    elif sort_by or partition_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -45,6 +54,7 @@ def publish_table(
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     through_batch: int = -1,
+    global_sort: bool = True,
 ) -> str:
     """Write a new version of the table under ``table_root`` and record it as current.
 
@@ -57,7 +67,7 @@ def publish_table(
     spark = df.sparkSession
     stamp = int(time.time() * 1000)
     version = f"{table_root.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
-    write_table(df, version, sort_by=sort_by, partition_by=partition_by)
+    write_table(df, version, sort_by=sort_by, partition_by=partition_by, global_sort=global_sort)
     record = spark.createDataFrame(
         [(version, stamp, through_batch)], "path string, published_ms long, through_batch long"
     )

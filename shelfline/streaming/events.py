@@ -50,10 +50,12 @@ def _day_number(year="year", month="month", day="day"):
     return F.col(year) * 10000 + F.col(month) * 100 + F.col(day)
 
 
-def archive_batch(batch: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
-    """Append the batch's not yet archived messages; return the messages no earlier batch archived."""
-    spark = batch.sparkSession
-    msgs = EV.distinct_messages(batch)
+def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
+    """Append the batch's not yet archived messages; return the messages no earlier batch archived.
+
+    ``msgs`` holds the batch's distinct messages.
+    """
+    spark = msgs.sparkSession
     rows = EV.enrich(msgs).withColumn("batch_id", F.lit(batch_id).cast("long"))
     days = [r["d"] for r in rows.select(_day_number().alias("d")).distinct().collect()]
     if not days:
@@ -67,7 +69,9 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_path: str) -> DataFra
         present = touched.select(*schemas.MESSAGE_KEY)
         earlier = touched.filter(F.col("batch_id") < batch_id).select(*schemas.MESSAGE_KEY)
     to_write = rows if present is None else rows.join(present, schemas.MESSAGE_KEY, "left_anti")
-    to_write.write.mode("append").partitionBy(*DAY_COLUMNS).parquet(archive_path)
+    # Sorting inside each task lets it write one file per day in turn, without a shuffle
+    # that would put a whole day's messages into one task.
+    to_write.sortWithinPartitions(*DAY_COLUMNS).write.mode("append").partitionBy(*DAY_COLUMNS).parquet(archive_path)
     return msgs if earlier is None else msgs.join(earlier, schemas.MESSAGE_KEY, "left_anti")
 
 
@@ -81,12 +85,13 @@ def process_batch(paths: EventJobPaths):
     """The ``foreachBatch`` handler of the event job."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        # Deduplicate once; the archive write, the day list and the delta reuse it.
+        msgs = EV.distinct_messages(batch.select(*schemas.EVENT_MESSAGES.fieldNames())).persist()
         try:
-            fresh = archive_batch(cached, batch_id, paths.archive)
+            fresh = archive_batch(msgs, batch_id, paths.archive)
             delta_batch(fresh, batch_id, paths.deltas)
         finally:
-            cached.unpersist()
+            msgs.unpersist()
 
     return handle
 
@@ -145,5 +150,6 @@ def compact_rollups(spark: SparkSession, paths: EventJobPaths, initial: DataFram
         upto = upto.dropDuplicates(["batch_id", *schemas.ROLLUP_KEY]).select(*schemas.ROLLUP_COLUMNS)
         base = EV.merge_rollups(base, upto)
     return publish_table(
-        base, paths.totals, sort_by=schemas.ROLLUP_KEY, partition_by=["rollup_type"], through_batch=last
+        base, paths.totals, sort_by=schemas.ROLLUP_KEY, partition_by=["rollup_type"], through_batch=last,
+        global_sort=False,
     )
