@@ -86,3 +86,18 @@ def bucket_label(ts, grain: str, label_style: str = "stored") -> Column:
 def label_from_millis(ms, grain: str, label_style: str = "stored") -> Column:
     """Bucket label of epoch time ``ms`` at ``grain`` as decimal text."""
     return bucket_start_from_millis(ms, grain, label_style).cast("string")
+
+
+_DAY_US = 86_400_000_000
+
+
+def utc_wallclock(instant) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ), exactly, in any session zone."""
+    us = F.unix_micros(_col(instant))
+    rem = F.pmod(us, F.lit(_DAY_US))
+    date = F.date_add(_epoch_date(), ((us - rem) / F.lit(_DAY_US)).cast("int"))
+    hour = F.floor(rem / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor(F.pmod(rem, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    second = F.pmod(rem, F.lit(60_000_000)).cast("decimal(16,0)") / F.lit(1_000_000).cast("decimal(16,0)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hour, minute,
+                                second.cast("decimal(16,6)"))

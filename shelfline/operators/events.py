@@ -27,6 +27,26 @@ from ..functions import timegrain as TG
 CLICK = "click"
 
 
+UNKNOWN_TYPE = "unknown"
+
+
+def event_type(value="msg_value") -> Column:
+    """The event type named in a message's JSON value, trimmed and lower-cased.
+
+    Null, empty, truncated or non-JSON values, and values without a type,
+    give ``unknown``.
+    """
+    raw = F.get_json_object(F.col(value) if isinstance(value, str) else value, "$.type")
+    typed = F.lower(F.trim(raw))
+    return F.when(typed.isNull() | (typed == ""), F.lit(UNKNOWN_TYPE)).otherwise(typed)
+
+
+def count_by_type(messages: DataFrame) -> DataFrame:
+    """Distinct messages per event type: ``(record_type_code, messages)``; partial counts before the shuffle."""
+    typed = distinct_messages(messages.select(*schemas.MESSAGE_KEY, "msg_value"))
+    return typed.groupBy(event_type().alias("record_type_code")).agg(F.count(F.lit(1)).alias("messages"))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message position; redelivered copies dropped."""
     return messages.dropDuplicates(schemas.MESSAGE_KEY)
@@ -103,18 +123,23 @@ def rollup(
     group_col: str | None = None,
     label_style: str = "stored",
     deduplicate: bool = True,
+    group: Column | None = None,
 ) -> DataFrame:
     """Message counts per grain, bucket and group as rollup rows.
 
-    The group is the constant ``click`` unless ``group_col`` names a column
-    (messages whose group is null are left out).
+    The group is the constant ``click`` unless ``group_col`` names a column or
+    ``group`` gives an expression over the message columns (messages whose
+    group is null are left out).
     """
-    cols = schemas.MESSAGE_KEY + ["msg_time"] + ([group_col] if group_col else [])
-    msgs = messages.select(*cols)
+    if group is not None:
+        msgs = messages.select(*schemas.MESSAGE_KEY, "msg_time", group.alias("_grouping"))
+        group_col = "_grouping"
+    else:
+        msgs = messages.select(*schemas.MESSAGE_KEY, "msg_time", *([group_col] if group_col else []))
     if deduplicate:
         msgs = distinct_messages(msgs)
-    group = F.col(group_col) if group_col else F.lit(CLICK)
-    return fan_out(per_second_counts(msgs, group), grains, label_style)
+    key = F.col(group_col) if group_col else F.lit(CLICK)
+    return fan_out(per_second_counts(msgs, key), grains, label_style)
 
 
 def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:

@@ -68,6 +68,16 @@ def product_click_rollups(spark: SparkSession, root: str) -> DataFrame:
     return EV.rollup(messages(spark, root), TG.GRAINS, group_col="msg_key")
 
 
+def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages per event type read from the message value (unknown when unreadable)."""
+    return EV.count_by_type(messages(spark, root))
+
+
+def event_type_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Message counts at all six grains per event type read from the message value."""
+    return EV.rollup(messages(spark, root), TG.GRAINS, group=EV.event_type())
+
+
 def merged_rollups(spark: SparkSession, root: str) -> DataFrame:
     """Stored totals plus the counts of all messages (not stored)."""
     return EV.merge_rollups(read_rollup_store(spark, root), EV.rollup(messages(spark, root), TG.GRAINS))

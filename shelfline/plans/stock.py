@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import new_run_dir, table_root
 from ..operators import stock as ST
+from ..operators.generate import generate_products
 from ..sources.sinks import publish_table
 from ..sources.tables import read_table
 from .search import LIGHT_HITS_SQL, light_hits
@@ -52,6 +53,12 @@ def stock_generate(spark: SparkSession, root: str, seed: int = 42, locations: in
     return ST.generate_stock(read_table(spark, root, "product").select("product_id"), seed, locations)
 
 
+def product_generate(spark: SparkSession, root: str, seed: int = 42, locations: int = 100) -> DataFrame:
+    """A synthetic catalog as large as the stored one, repeatable for a seed."""
+    keys = read_table(spark, root, "product").select(F.col("product_id").alias("id"))
+    return generate_products(keys, seed, locations)
+
+
 def stock_for_product(spark: SparkSession, root: str, product_id: str = LOOKUP_PRODUCT) -> DataFrame:
     """One product's current stock at every location."""
     rows = read_table(spark, root, "stock_levels").filter(F.col("product_id") == product_id)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions import timegrain as TG
 
 
 def table_stream(
@@ -24,3 +26,36 @@ def table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows (key, value, topic, partition, offset, timestamp) as landed message rows.
+
+    Key and value are decoded as UTF-8 text; the record time is kept as a UTC
+    wall-clock timestamp. Works on a streaming or a batch DataFrame.
+    """
+    return records.select(
+        F.col("topic").cast("string").alias("topic"),
+        F.col("partition").cast("int").alias("kafka_partition"),
+        F.col("offset").cast("long").alias("kafka_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        TG.utc_wallclock(F.col("timestamp")).alias("msg_time"),
+    )
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to comma-separated ``topics`` and return landed message rows.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", "earliest")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return from_kafka_records(reader.load())

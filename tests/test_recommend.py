@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import Window
@@ -72,3 +73,19 @@ def test_recommendation_laws(spark, sf01):
     rated = reviews.ratings_scan(spark, sf01)
     assert recs.join(rated.select("customer_id").distinct(), "customer_id", "left_anti").count() == 0
     assert recs.join(rated.select("product_id").distinct(), "product_id", "left_anti").count() == 0
+
+
+def test_als_recovers_planted_taste_groups(spark):
+    # Three made-up groups of shoppers; each reviews a random part of its own group's products only.
+    rnd = random.Random(7)
+    rows = [(f"p{p:03d}", f"c{c:03d}", rnd.randint(1, 5))
+            for c in range(300) for p in range(60) if p % 3 == c % 3 and rnd.random() < 0.3]
+    ratings = spark.createDataFrame(rows, "product_id string, customer_id string, rating int")
+    customers = R.id_index(ratings, "customer_id", "customer")
+    products = R.id_index(ratings, "product_id", "product")
+    model = R.train_als(R.index_ratings(ratings, customers, products))
+    scores = R.score_unreviewed(ratings, ratings, model, customers, products)
+    top = R.top_distinct_scores(scores, k=1, min_score=0.01).collect()
+    assert len(top) >= 280
+    hits = [int(r["customer_id"][1:]) % 3 == int(r["product_id"][1:]) % 3 for r in top]
+    assert sum(hits) / len(hits) > 0.9
