@@ -19,24 +19,36 @@ from ..sources.sinks import publish_table
 from ..sources.tables import read_table
 
 
-def load_product_lines(spark: SparkSession, root: str) -> str:
-    """Classify every update line once and publish the result, partitioned by status.
+def load_product_lines(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Parse the update files under ``root``; publish typed rows and a quarantine table.
 
-    Returns the folder of the new version; ``parsed_rows`` and
-    ``quarantine_rows`` read its partitions.
+    Every line is classified once into a staging folder partitioned by
+    status; the typed rows and the quarantined lines are then published as
+    two tables from its pruned partitions. Returns their version folders.
     """
-    classified = product_csv.classify_lines(read_table(spark, root, "product_lines"))
-    return publish_table(classified, table_root(spark, "product_update_lines"), partition_by=["status"])
-
-
-def parsed_rows(spark: SparkSession, version: str) -> DataFrame:
-    """Typed product rows of the valid lines of a stored classification."""
-    return product_csv.parsed_products(spark.read.parquet(version).filter(F.col("status") == "valid"))
-
-
-def quarantine_rows(spark: SparkSession, version: str) -> DataFrame:
-    """Invalid lines of a stored classification, exactly as received."""
-    return product_csv.quarantined_lines(spark.read.parquet(version).filter(F.col("status") == "invalid"))
+    staging = new_run_dir(spark, "product_update_staging")
+    product_csv.write_classified(product_csv.classify_lines(read_table(spark, root, "product_lines")), staging)
+    staged = spark.read.parquet(staging)
+    key = ["file_name", "line_no"]
+    parsed = publish_table(
+        product_csv.parsed_products(staged.filter(F.col("status") == "valid")),
+        table_root(spark, "product_updates"), sort_by=key, global_sort=False,
+    )
+    quarantine = publish_table(
+        product_csv.quarantined_lines(staged.filter(F.col("status") == "invalid")),
+        table_root(spark, "product_update_quarantine"), sort_by=key, global_sort=False,
+    )
+    return parsed, quarantine
+
+
+def parsed_rows(spark: SparkSession, loaded: tuple[str, str]) -> DataFrame:
+    """Typed product rows of the valid lines of a load."""
+    return spark.read.parquet(loaded[0])
+
+
+def quarantine_rows(spark: SparkSession, loaded: tuple[str, str]) -> DataFrame:
+    """Invalid lines of a load, exactly as received."""
+    return spark.read.parquet(loaded[1])
 
 
 def product_csv_load(spark: SparkSession, root: str) -> DataFrame:
