@@ -112,7 +112,7 @@ def rollup_bucket_lookup(spark: SparkSession, root: str) -> DataFrame:
     return merged_bucket(spark, root, "day", BUCKET_DAY)
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected results as DuckDB SQL, over views named like the tables.
 _MESSAGES_SQL = """
 SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM event_messages
 """

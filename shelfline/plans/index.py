@@ -58,7 +58,7 @@ def suggest_multiword(spark: SparkSession, root: str) -> DataFrame:
     return SG.suggest(dictionary(spark, root), "light de", 10)
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected results as DuckDB SQL, over views named like the tables.
 def _tokens_sql(col: str) -> str:
     from .search import _tokens_sql as t
 

@@ -101,7 +101,7 @@ def viewed_products(spark: SparkSession, root: str) -> DataFrame:
     return products.join(viewed, "product_id", "left_semi").select(*schemas.PRODUCT_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the searches above, over views named like the tables.
+# Expected results of the searches above as DuckDB SQL, over views named like the tables.
 _SQL_PATTERN = TOKEN_PATTERN.replace("'", "''")
 
 

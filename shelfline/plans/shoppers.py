@@ -57,7 +57,7 @@ def customer_addresses(spark: SparkSession, root: str) -> DataFrame:
     return addresses(read_table(spark, root, "shoppers"))
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected results as DuckDB SQL, over views named like the tables.
 EMAIL_VIEW_SQL = """
 SELECT email, customer_id, phone_number, firstname, lastname, addresses, sex, birth_date, last_10_products_views
 FROM shoppers WHERE email IS NOT NULL

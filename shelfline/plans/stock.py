@@ -77,7 +77,7 @@ def search_hits_in_stock(spark: SparkSession, root: str) -> DataFrame:
     return hits.join(stock, "product_id").select("product_id", "name", "location", "quantity")
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected results as DuckDB SQL, over views named like the tables.
 _VALID_STOCK = r"""
 SELECT * FROM stock_levels
 WHERE quantity IS NOT NULL AND quantity >= 0 AND regexp_full_match(location, 'local([0-9]|[1-9][0-9])')

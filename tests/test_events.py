@@ -26,7 +26,7 @@ ORACLES = {
 
 
 @pytest.mark.parametrize("job", list(ORACLES), ids=lambda j: j.__name__)
-def test_event_jobs_match_reference_sql(spark, sf01, job):
+def test_event_jobs_match_expected_sql(spark, sf01, job):
     assert rows_of(job(spark, sf01)) == sql_rows(sf01, ORACLES[job])
 
 
