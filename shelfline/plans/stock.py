@@ -73,7 +73,10 @@ def stock_location_refresh(spark: SparkSession, root: str) -> DataFrame:
 def search_hits_in_stock(spark: SparkSession, root: str) -> DataFrame:
     """Where the ``light`` hits can be bought: their current stock rows with quantity > 0."""
     hits = light_hits(spark, root).select("product_id", "name")
-    stock = current_stock(spark, root).filter(F.col("quantity") > 0)
+    # Only the hits' snapshots are reduced to current stock; the reduction is per product,
+    # so restricting it to the hit products first gives the same rows.
+    rows = read_table(spark, root, "stock_levels").join(hits.select("product_id"), "product_id", "left_semi")
+    stock = ST.current_stock(rows).filter(F.col("quantity") > 0)
     return hits.join(stock, "product_id").select("product_id", "name", "location", "quantity")
 
 

@@ -46,32 +46,46 @@ class EventJobPaths:
         return cls(f"{base}/archive", f"{base}/rollup_deltas", f"{base}/rollup", f"{base}/_checkpoint")
 
 
-def _day_number(year="year", month="month", day="day"):
-    return F.col(year) * 10000 + F.col(month) * 100 + F.col(day)
+def _touched_slices(rows: DataFrame) -> list[tuple[int, int, int, list[int]]]:
+    """The (year, month, day, hours) slices of a batch: at most 24 per day it touches."""
+    slices = rows.groupBy(*DAY_COLUMNS).agg(F.array_sort(F.collect_set("hour")).alias("hours")).collect()
+    return [(r["year"], r["month"], r["day"], list(r["hours"])) for r in slices]
+
+
+def _slice_filter(slices: list[tuple[int, int, int, list[int]]]):
+    """Partition filters on the days plus a pushed-down filter on the hours within each."""
+    cond = F.lit(False)
+    for year, month, day, hours in slices:
+        cond = cond | (
+            (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day) & F.col("hour").isin(hours)
+        )
+    return cond
 
 
 def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
     """Append the batch's not yet archived messages; return the messages no earlier batch archived.
 
-    ``msgs`` holds the batch's distinct messages.
+    ``msgs`` holds the batch's distinct messages. A redelivered copy has the
+    same time as its first delivery, so only the archive's slices of the
+    days and hours this batch touches are read, and only their key columns.
     """
     spark = msgs.sparkSession
     rows = EV.enrich(msgs).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    days = [r["d"] for r in rows.select(_day_number().alias("d")).distinct().collect()]
-    if not days:
+    slices = _touched_slices(rows)
+    if not slices:
         return msgs.limit(0)
     archived = read_if_exists(spark, archive_path)
     if archived is None:
         present = earlier = None
     else:
-        # Partition filter: only the touched days are listed and read, key columns only.
-        touched = archived.filter(_day_number().isin(days)).select(*schemas.MESSAGE_KEY, "batch_id")
+        touched = archived.filter(_slice_filter(slices)).select(*schemas.MESSAGE_KEY, "batch_id")
         present = touched.select(*schemas.MESSAGE_KEY)
         earlier = touched.filter(F.col("batch_id") < batch_id).select(*schemas.MESSAGE_KEY)
     to_write = rows if present is None else rows.join(present, schemas.MESSAGE_KEY, "left_anti")
-    # Sorting inside each task lets it write one file per day in turn, without a shuffle
-    # that would put a whole day's messages into one task.
-    to_write.sortWithinPartitions(*DAY_COLUMNS).write.mode("append").partitionBy(*DAY_COLUMNS).parquet(archive_path)
+    # Each task writes its rows day by day in time order, without a shuffle that would put a
+    # whole day into one task; time-ordered files let later lookups skip row groups by hour.
+    ordered = to_write.sortWithinPartitions(*DAY_COLUMNS, "hour", "minute", "second")
+    ordered.write.mode("append").partitionBy(*DAY_COLUMNS).parquet(archive_path)
     return msgs if earlier is None else msgs.join(earlier, schemas.MESSAGE_KEY, "left_anti")
 
 
@@ -81,17 +95,24 @@ def delta_batch(fresh: DataFrame, batch_id: int, deltas_path: str) -> None:
     delta.write.mode("append").parquet(deltas_path)
 
 
-def process_batch(paths: EventJobPaths):
-    """The ``foreachBatch`` handler of the event job."""
+def process_batch(paths: EventJobPaths, initial: DataFrame | None = None, compact_every: int | None = None):
+    """The ``foreachBatch`` handler of the event job.
+
+    With ``compact_every``, every that many batches the deltas so far are
+    folded into a new totals snapshot (``initial`` holds the totals before the
+    first snapshot).
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Deduplicate once; the archive write, the day list and the delta reuse it.
+        # Deduplicate once; the archive write, the slice list and the delta reuse it.
         msgs = EV.distinct_messages(batch.select(*schemas.EVENT_MESSAGES.fieldNames())).persist()
         try:
             fresh = archive_batch(msgs, batch_id, paths.archive)
             delta_batch(fresh, batch_id, paths.deltas)
         finally:
             msgs.unpersist()
+        if compact_every and initial is not None and (batch_id + 1) % compact_every == 0:
+            compact_rollups(batch.sparkSession, paths, initial, upto_batch=batch_id)
 
     return handle
 
@@ -101,9 +122,12 @@ def start_event_job(
     paths: EventJobPaths,
     trigger_interval: str = "10 seconds",
     available_now: bool = False,
+    initial: DataFrame | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the event job on a stream of landed messages."""
-    writer = stream.writeStream.foreachBatch(process_batch(paths)).option("checkpointLocation", paths.checkpoint)
+    handler = process_batch(paths, initial, compact_every)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
@@ -130,11 +154,14 @@ def rollup_totals(spark: SparkSession, paths: EventJobPaths, initial: DataFrame)
     return EV.merge_rollups(base, later.select(*schemas.ROLLUP_COLUMNS))
 
 
-def compact_rollups(spark: SparkSession, paths: EventJobPaths, initial: DataFrame) -> str:
+def compact_rollups(spark: SparkSession, paths: EventJobPaths, initial: DataFrame,
+                    upto_batch: int | None = None) -> str:
     """Publish current totals as a new snapshot that records the last batch it includes.
 
-    Deltas that land while the snapshot is written belong to later batches and
-    stay outside it.
+    The snapshot takes deltas up to ``upto_batch`` (default: the newest
+    present); deltas that land meanwhile belong to later batches and stay
+    outside it. A replayed batch at or below the recorded one is ignored by
+    readers, so compacting inside the stream is safe.
     """
     record = current_record(spark, paths.totals)
     if record is None:
@@ -144,7 +171,9 @@ def compact_rollups(spark: SparkSession, paths: EventJobPaths, initial: DataFram
     last = through
     deltas = read_if_exists(spark, paths.deltas)
     if deltas is not None:
-        newest = deltas.agg(F.max("batch_id").alias("m")).collect()[0]["m"]
+        newest = upto_batch
+        if newest is None:
+            newest = deltas.agg(F.max("batch_id").alias("m")).collect()[0]["m"]
         last = max(through, newest) if newest is not None else through
         upto = deltas.filter((F.col("batch_id") > through) & (F.col("batch_id") <= last))
         upto = upto.dropDuplicates(["batch_id", *schemas.ROLLUP_KEY]).select(*schemas.ROLLUP_COLUMNS)

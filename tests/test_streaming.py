@@ -46,12 +46,14 @@ def test_event_job_survives_restart_and_replay(spark, events_root):
     landing = tempfile.mkdtemp(prefix="landing-")
     pieces = land(source, 4, landing, redeliver=25)
     paths = ES.EventJobPaths.under(new_run_dir(spark, "test_event_job"))
+    initial = read_rollup_store(spark, events_root)
     for i in range(2):
         write_piece(pieces[i], landing, i)
     stream = table_stream(spark, landing, "event_messages", files="*.parquet")
-    ES.start_event_job(stream, paths, available_now=True).awaitTermination()
+    # Snapshot the totals every other batch while the stream runs.
+    ES.start_event_job(stream, paths, available_now=True, initial=initial, compact_every=2).awaitTermination()
     # Replay batch 1 as if the job had stopped after writing but before committing.
-    handler = ES.process_batch(paths)
+    handler = ES.process_batch(paths, initial, compact_every=2)
     handler(spark.read.schema(stream.schema).parquet(os.path.join(landing, "part-001.parquet")), 1)
     for i in range(2, 4):
         write_piece(pieces[i], landing, i)
@@ -60,7 +62,6 @@ def test_event_job_survives_restart_and_replay(spark, events_root):
 
     batch = rows_of(events.event_enrich(spark, events_root))
     assert rows_of(ES.archive_rows(spark, paths)) == batch
-    initial = read_rollup_store(spark, events_root)
     want = rows_of(events.merged_rollups(spark, events_root))
     assert rows_of(ES.rollup_totals(spark, paths, initial)) == want
     version = ES.compact_rollups(spark, paths, initial)
