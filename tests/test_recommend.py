@@ -53,13 +53,16 @@ def test_top_lists_equal_scoring_every_pair(spark, sf01, model_parts):
     reviewed = reviewed_ids.join(cust, "customer_id").join(prod, "product_id").select(R.USER, R.ITEM)
     users = cust.join(reviewed.groupBy(R.USER).count().withColumnRenamed("count", "reviewed_count"), R.USER, "left") \
         .select(R.USER, F.coalesce("reviewed_count", F.lit(0)).alias("reviewed_count"))
-    # A short first list forces several widening rounds.
-    fast = R.recommend_unreviewed(model, users, reviewed, products.count(), first_list=2)
-    fast = fast.join(cust, R.USER).join(prod, R.ITEM).select("customer_id", "product_id", "prediction")
-    got = {(r[0], r[1]): r[2] for r in fast.collect()}
     want = {(r["customer_id"], r["product_id"]): r["prediction"] for r in brute.collect()}
-    assert got.keys() == want.keys()
-    assert all(math.isclose(got[k], want[k], rel_tol=1e-5, abs_tol=1e-6) for k in got)
+    # A short first list forces several widening rounds; a low exhaustive threshold sends the
+    # heaviest reviewers, and users still open after widening, down the exhaustive path.
+    for first, exhaustive in ((2, 4096), (16, 64), (1024, 16)):
+        fast = R.recommend_unreviewed(model, users, reviewed, products.count(), first_list=first,
+                                      exhaustive_from=exhaustive)
+        fast = fast.join(cust, R.USER).join(prod, R.ITEM).select("customer_id", "product_id", "prediction")
+        got = {(r[0], r[1]): r[2] for r in fast.collect()}
+        assert got.keys() == want.keys(), (first, exhaustive)
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-5, abs_tol=1e-6) for k in got)
 
 
 def test_recommendation_laws(spark, sf01):
