@@ -159,6 +159,12 @@ def rollup_key_filter(grain: str, label: str, group: str | None = None, sub_grou
     return cond
 
 
+def lookup_rollup(rollups: DataFrame, grain: str, label: str, group: str | None = None,
+                  sub_group: str | None = None) -> DataFrame:
+    """Stored rows of one bucket; with ``group`` (and ``sub_group``) one total. Filters reach the scan."""
+    return rollups.filter(rollup_key_filter(grain, label, group, sub_group))
+
+
 _EPOCH = dt.datetime(1970, 1, 1)
 _DAY = dt.timedelta(days=1)
 

@@ -18,9 +18,15 @@ EMAIL_VIEW_COLUMNS = [
 ]
 
 
-def email_view(shoppers: DataFrame) -> DataFrame:
-    """Shoppers with an email, keyed by (email, customer_id); emails kept exactly; no password."""
-    return shoppers.filter(F.col("email").isNotNull() & F.col("customer_id").isNotNull()).select(*EMAIL_VIEW_COLUMNS)
+def email_view(shoppers: DataFrame, email: str | None = None) -> DataFrame:
+    """Shoppers with an email, keyed by (email, customer_id); emails kept exactly; no password.
+
+    With ``email``, only the accounts behind that exact login.
+    """
+    view = shoppers.filter(F.col("email").isNotNull() & F.col("customer_id").isNotNull())
+    if email is not None:
+        view = view.filter(F.col("email") == email)
+    return view.select(*EMAIL_VIEW_COLUMNS)
 
 
 def customer_email_view(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +52,14 @@ def shared_email_accounts(spark: SparkSession, root: str) -> DataFrame:
     return shared_emails(email_view(read_table(spark, root, "shoppers")))
 
 
-def addresses(shoppers: DataFrame) -> DataFrame:
-    """One row per labelled address of each shopper; a null or empty map gives none."""
+def addresses(shoppers: DataFrame, label: str | None = None) -> DataFrame:
+    """One row per labelled address of each shopper; a null or empty map gives none.
+
+    With ``label``, only addresses under that exact label.
+    """
     exploded = shoppers.select("customer_id", F.explode("addresses").alias("label", "address"))
+    if label is not None:
+        exploded = exploded.filter(F.col("label") == label)
     return exploded.select("customer_id", "label", *[F.col(f"address.{f}").alias(f) for f in schemas.ADDRESS_FIELDS])
 
 

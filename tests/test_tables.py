@@ -77,3 +77,56 @@ def test_generated_stock_is_repeatable_across_partitionings(spark, sf01):
     q = a.agg(F.min("quantity"), F.max("quantity")).first()
     assert q[0] >= 0 and q[1] <= 100
     assert rows_of(ST.generate_stock(products, seed=4)) != rows_of(a)
+
+
+def test_numbered_lines_from_files(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="lines-")
+    # Made-up update files for the test; the second has a carriage return and a blank line.
+    files = {"product_20250101_000.csv": ["a,b", "c,d", "e"], "product_20250102_000.csv": ["x\r", "", "y", "z"]}
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    from shelfline.sources.text_files import read_product_update_files
+
+    got = sorted(tuple(r) for r in read_product_update_files(spark, folder).collect())
+    want = sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+    assert got == want
+    # Many splits per file: line numbers still follow file order.
+    files["product_20250103_000.csv"] = [f"line {i:05d}" + ("," * (i % 7)) for i in range(3000)]
+    with open(os.path.join(folder, "product_20250103_000.csv"), "w", newline="") as fh:
+        fh.write("\n".join(files["product_20250103_000.csv"]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        numbered = read_product_update_files(spark, folder)
+        assert numbered.rdd.getNumPartitions() > 10
+        got = sorted(tuple(r) for r in numbered.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+    assert got == want
+
+
+def test_lookup_by_key_literals_and_table(spark, sf01):
+    from shelfline.operators.lookup import lookup_by_key
+    from shelfline.sources.tables import read_table
+
+    stock_rows = read_table(spark, sf01, "stock_levels")
+    one = lookup_by_key(stock_rows, {"product_id": stock.LOOKUP_PRODUCT})
+    assert one.count() == stock_rows.filter(F.col("product_id") == stock.LOOKUP_PRODUCT).count() > 0
+    keys = stock_rows.select("product_id", "location").limit(5)
+    assert lookup_by_key(stock_rows, keys).select("product_id", "location").distinct().count() == 5
+
+
+def test_stock_csv_export_reads_back(spark, sf01):
+    import tempfile
+
+    from shelfline.sources.text_files import read_stock_csv
+
+    folder = tempfile.mkdtemp(prefix="stock-csv-")
+    current = stock.current_stock(spark, sf01)
+    stock.stock_csv_export(spark, sf01).select("line").write.mode("overwrite").text(f"{folder}/out")
+    back = read_stock_csv(spark, f"{folder}/out")
+    assert rows_of(back) == rows_of(current.select("product_id", "location", "quantity"))
