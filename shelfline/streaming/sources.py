@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import timegrain as TG
+from ..sources.tables import table_path
 
 
 def table_stream(
@@ -18,14 +19,24 @@ def table_stream(
 ) -> DataFrame:
     """Read the files of ``table`` landing in ``folder`` as a stream, with the table's declared schema.
 
-    ``files`` is a file-name glob; by default the landed table's own file
-    ``<table>.parquet`` (a folder of landed parts can pass ``"*.parquet"``).
-    Files are taken in arrival order, ``max_files_per_trigger`` per batch.
+    Without ``files`` the landed table ``<folder>/<table>.parquet`` is streamed,
+    whether it is one file or a folder of part files. ``files`` instead
+    streams every file in ``folder`` matching that glob (such as
+    ``"*.parquet"``). Files are taken in arrival order,
+    ``max_files_per_trigger`` per batch.
     """
-    reader = spark.readStream.schema(schemas.TABLES[table]).option("pathGlobFilter", files or f"{table}.parquet")
+    schema = schemas.TABLES[table]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if files is not None:
+        return reader.option("pathGlobFilter", files).parquet(folder)
+    path = table_path(folder, table)
+    # Listing the landed files (no data is read) tells a single file from a folder of parts.
+    landed = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(landed) == 1 and landed[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -106,3 +106,13 @@ def test_catalog_stream_equals_batch_refresh(spark):
     # Refreshing equals rebuilding over the updated catalog.
     assert rows_of(got) == rows_of(IX.build_postings(want_catalog))
     assert rows_of(CS.quarantined(spark, paths)) == rows_of(catalog.quarantine_rows(spark, version))
+
+
+def test_table_stream_reads_single_file_and_folder_tables(spark, events_root):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    # The same table landed as a folder of part files.
+    read_table(spark, events_root, "event_messages").repartition(3).write.parquet(f"{folder}/event_messages.parquet")
+    for root in (events_root, folder):
+        paths = ES.EventJobPaths.under(new_run_dir(spark, "test_layout"))
+        ES.start_event_job(table_stream(spark, root, "event_messages"), paths, available_now=True).awaitTermination()
+        assert rows_of(ES.archive_rows(spark, paths)) == rows_of(events.event_enrich(spark, events_root))
