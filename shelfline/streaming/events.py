@@ -3,8 +3,9 @@
 Every trigger (10 seconds by default) a micro-batch of landed messages is:
 
 1. reduced to distinct messages and enriched into archive rows;
-2. anti-joined with the archive partitions (year, month, day) it touches,
-   reading key columns only, and the missing rows are appended;
+2. anti-joined with the archive's rows of the days and hours it touches
+   (partition pruning on year, month, day; row-group skipping on hour; key
+   columns only), and the missing rows are appended;
 3. counted once per second bucket and fanned out to all six grains, from the
    messages that no earlier batch archived, and appended as that batch's
    rollup delta.
@@ -13,7 +14,8 @@ Rollup totals are the last snapshot plus the deltas of later batches. A
 replayed batch writes nothing new to the archive and the same delta rows
 again, which readers count once, so no batch is counted twice and none is
 skipped. The job keeps no Spark state, drops no late message, and a snapshot
-(``compact_rollups``) folds deltas into a new table version.
+(``compact_rollups``, also every ``compact_every`` batches inside the stream)
+folds deltas into a new table version.
 """
 
 from __future__ import annotations
