@@ -10,6 +10,7 @@ full sort, and facets are one scan, one aggregation and a per-field top-k.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,3 +158,57 @@ def facet_combined(
         F.lit(range_field).alias("field"), F.col("bucket_start").cast("string").alias("value"), "hits"
     )
     return fields_df.unionByName(ranges)
+
+
+@dataclass
+class SearchRequest:
+    """One storefront search: chained filters (ANDed), a sort, a page and facets.
+
+    ``terms`` maps a tokenized field to query text, ``exact`` an untokenized
+    field to accepted values, ``contains`` a multi-valued field to values,
+    ``ranges`` a numeric field to inclusive ``(low, high)`` bounds (either may
+    be None). ``sort`` lists ``(column, descending)``; ties go to product_id.
+    """
+
+    terms: dict[str, str] = field(default_factory=dict)
+    exact: dict[str, list[str]] = field(default_factory=dict)
+    contains: dict[str, list[str]] = field(default_factory=dict)
+    ranges: dict[str, tuple] = field(default_factory=dict)
+    sort: list[tuple[str, bool]] = field(default_factory=list)
+    start: int = 0
+    limit: int = 10
+    facet_fields: list[str] = field(default_factory=list)
+    facet_limit: int = 10
+    range_facet: tuple[str, float, float, float] | None = None
+
+
+def apply_filters(products: DataFrame, request: SearchRequest) -> DataFrame:
+    """The hits of a request: every filter applied, cheapest (pushed to the scan) first."""
+    hits = products
+    for name, values in request.exact.items():
+        hits = filter_exact(hits, name, values)
+    for name, (low, high) in request.ranges.items():
+        hits = filter_range(hits, name, low, high)
+    for name, values in request.contains.items():
+        hits = filter_contains(hits, name, values)
+    for name, text in request.terms.items():
+        hits = filter_term(hits, name, text)
+    return hits
+
+
+def run_search(products: DataFrame, request: SearchRequest) -> tuple[DataFrame, DataFrame | None]:
+    """(page, facets) of a request; facets are None when none are asked for."""
+    hits = apply_filters(products, request)
+    page = search_page(hits, request.sort, request.start, request.limit)
+    facets = None
+    if request.facet_fields and request.range_facet:
+        rf, lo, hi, gap = request.range_facet
+        facets = facet_combined(hits, request.facet_fields, rf, lo, hi, gap, request.facet_limit)
+    elif request.facet_fields:
+        facets = facet_fields(hits, request.facet_fields, request.facet_limit)
+    elif request.range_facet:
+        rf, lo, hi, gap = request.range_facet
+        facets = facet_range(hits, rf, lo, hi, gap).select(
+            F.lit(rf).alias("field"), F.col("bucket_start").cast("string").alias("value"), "hits"
+        )
+    return page, facets

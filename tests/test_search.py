@@ -85,3 +85,29 @@ def test_postings_lookup_equals_scan(spark, sf01):
         by_scan = {r[0] for r in S.filter_term(products, field, word).select("product_id").collect()}
         assert by_index == by_scan, (field, word)
     postings.unpersist()
+
+
+def test_search_request_combines_filters_page_and_facets(spark, sf01):
+    from shelfline.sources.tables import read_table
+
+    products = read_table(spark, sf01, "product")
+    request = S.SearchRequest(
+        terms={"short_description": "light"}, exact={"department": ["lighting"]},
+        ranges={"price": (None, 250)}, sort=[("price", False)], limit=20,
+        facet_fields=["product_tags", "brandname", "department"], range_facet=("avg_rating", 0, 5, 1),
+    )
+    page, facets = S.run_search(products, request)
+    assert rows_of(page.select("position", "product_id", "name", "price")) == sql_rows(sf01, search.MULTI_FILTER_PAGE_SQL)
+    assert facets.filter("field = 'avg_rating'").count() == 5
+    light = S.SearchRequest(terms={"name": "light"}, sort=[("avg_rating", True)], start=10)
+    page, none = S.run_search(products, light)
+    assert none is None and rows_of(page) == sql_rows(sf01, search.SEARCH_TERM_PAGE_SQL)
+
+
+def test_command_line_runs_a_job(spark, sf01, tmp_path):
+    from shelfline import cli
+
+    assert "search_exact_filter" in cli.jobs() and "load_product_lines" not in cli.jobs()
+    out = str(tmp_path / "exact")
+    assert cli.main(["search_exact_filter", sf01, "--out", out]) == 0
+    assert rows_of(spark.read.parquet(out)) == sql_rows(sf01, search.EXACT_FILTER_SQL)
