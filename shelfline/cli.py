@@ -44,8 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder holding the input tables as <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"shelfline-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"shelfline-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = registry[args.job](spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
