@@ -5,11 +5,11 @@ A message is identified by (topic, kafka_partition, kafka_offset); a
 redelivered copy is an exact repeat and counts once. Time is the message's
 own UTC time, so a late message counts in its own bucket.
 
-Rollups count each distinct message once per second bucket, then fan those
-per-second counts out to every coarser grain: one shuffle of narrow key
-columns for the deduplication, then partial aggregates that are already
-small. A hot group (one product with a large share of messages) is
-pre-counted in every task before any shuffle.
+Rollups label each distinct message with its bucket at every grain and count
+them in one aggregation whose partial counts are taken in every task before
+the shuffle: one shuffle of narrow key columns for the deduplication, then
+one of per-task counts. A hot group (one product with a large share of
+messages) is pre-counted in every task, so it never gathers in one place.
 """
 
 from __future__ import annotations
@@ -91,21 +91,15 @@ def enrich(messages: DataFrame, type_col: str | None = None, month_from_zero: bo
     )
 
 
-def per_second_counts(messages: DataFrame, group: Column) -> DataFrame:
-    """Count of messages per (second bucket, group): ``(_sec, _group, _n)``; null groups dropped."""
-    keyed = messages.select(TG.bucket_start_millis(F.col("msg_time"), "second").alias("_sec"), group.alias("_group"))
-    return keyed.filter(F.col("_group").isNotNull()).groupBy("_sec", "_group").agg(F.count(F.lit(1)).alias("_n"))
-
-
-def fan_out(per_second: DataFrame, grains: Sequence[str], label_style: str = "stored", sub_group: str = "") -> DataFrame:
-    """Per-second counts rolled up to every grain as rollup rows."""
+def fan_out(counts: DataFrame, grains: Sequence[str], label_style: str = "stored", sub_group: str = "") -> DataFrame:
+    """Counts ``(_sec, _group, _n)`` at epoch milliseconds ``_sec`` summed per grain, bucket and group."""
     labels = F.array(
         *[
             F.struct(F.lit(g).alias("rollup_type"), TG.label_from_millis("_sec", g, label_style).alias("rollup_time"))
             for g in grains
         ]
     )
-    exploded = per_second.select(F.explode(labels).alias("_b"), "_group", "_n")
+    exploded = counts.select(F.explode(labels).alias("_b"), "_group", "_n")
     return (
         exploded.groupBy(F.col("_b.rollup_type").alias("rollup_type"), F.col("_b.rollup_time").alias("rollup_time"),
                          F.col("_group").alias("rollup_grouping_id"))
@@ -139,7 +133,10 @@ def rollup(
     if deduplicate:
         msgs = distinct_messages(msgs)
     key = F.col(group_col) if group_col else F.lit(CLICK)
-    return fan_out(per_second_counts(msgs, key), grains, label_style)
+    per_message = msgs.select(
+        TG.epoch_millis(F.col("msg_time")).alias("_sec"), key.alias("_group"), F.lit(1).cast("long").alias("_n")
+    ).filter(F.col("_group").isNotNull())
+    return fan_out(per_message, grains, label_style)
 
 
 def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:

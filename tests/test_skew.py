@@ -39,7 +39,7 @@ def test_hot_product_rollups_are_exact_and_pre_aggregated(spark, hot_messages, c
     assert sum(r[4] for r in hot if r[0] == "hour") == 10000
     assert len([r for r in hot if r[0] == "year"]) == 2  # the hour before and after new year
     plan = plan_of(rolled, capsys)
-    assert "partial_count" in plan and "partial_sum" in plan
+    assert "partial_sum" in plan
 
 
 def test_hot_key_upsert_pre_aggregates(spark, capsys):
