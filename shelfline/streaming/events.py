@@ -6,9 +6,8 @@ Every trigger (10 seconds by default) a micro-batch of landed messages is:
 2. anti-joined with the archive's rows of the days and hours it touches
    (partition pruning on year, month, day; row-group skipping on hour; key
    columns only), and the missing rows are appended;
-3. counted once per second bucket and fanned out to all six grains, from the
-   messages that no earlier batch archived, and appended as that batch's
-   rollup delta.
+3. counted once at all six grains, from the messages that no earlier batch
+   archived, and appended as that batch's rollup delta.
 
 Rollup totals are the last snapshot plus the deltas of later batches. A
 replayed batch writes nothing new to the archive and the same delta rows
@@ -92,7 +91,7 @@ def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFram
 
 
 def delta_batch(fresh: DataFrame, batch_id: int, deltas_path: str) -> None:
-    """Append the batch's counts at all six grains, from one count per second."""
+    """Append the batch's counts at all six grains, from one aggregation."""
     delta = EV.rollup(fresh, TG.GRAINS, deduplicate=False).withColumn("batch_id", F.lit(batch_id).cast("long"))
     delta.write.mode("append").parquet(deltas_path)
 
