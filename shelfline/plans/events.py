@@ -59,7 +59,7 @@ rollup_year = _grain("year")
 
 
 def rollup_all_grains(spark: SparkSession, root: str) -> DataFrame:
-    """All six grains of the click group in one table, from one count per second."""
+    """All six grains of the click group in one table, counted in one aggregation."""
     return EV.rollup(messages(spark, root), TG.GRAINS)
 
 
