@@ -1,5 +1,4 @@
 import decimal
-import os
 import re
 
 import pytest

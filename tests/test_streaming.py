@@ -7,7 +7,6 @@ import pytest
 
 from shelfline.config import new_run_dir
 from shelfline.schemas import ROLLUP_COLUMNS
-from shelfline.operators import events as EV
 from shelfline.operators import index as IX
 from shelfline.plans import catalog, events, index
 from shelfline.sources.tables import read_rollup_store, read_table
