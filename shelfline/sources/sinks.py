@@ -90,7 +90,8 @@ def current_record(spark: SparkSession, table_root: str) -> tuple[str, int] | No
     log = read_if_exists(spark, f"{table_root.rstrip('/')}/{LOG_DIR}")
     if log is None:
         return None
-    best = log.agg(F.max_by(F.struct("path", "through_batch"), "published_ms").alias("v")).collect()[0]["v"]
+    newest = F.max_by(F.struct("path", "through_batch"), F.struct("published_ms", "path")).alias("v")
+    best = log.agg(newest).collect()[0]["v"]
     return (best["path"], best["through_batch"]) if best else None
 
 

@@ -77,8 +77,10 @@ def start_running_counts(
 ) -> StreamingQuery:
     """Start the running-count query; every batch appends its changed buckets to ``paths.updates``."""
     spark = stream.sparkSession
-    if use_rocksdb:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if use_rocksdb and spark.conf.get(key, None) is None:
+        # Only when the session has not chosen a state store itself.
+        spark.conf.set(key, ROCKSDB)
     counts = running_counts(stream, dedup_watermark=dedup_watermark)
     writer = (
         counts.writeStream.outputMode("update")
