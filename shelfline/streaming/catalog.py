@@ -43,7 +43,9 @@ class CatalogStreamPaths:
         return cls(f"{base}/update_lines", f"{base}/_checkpoint", f"{base}/catalog", f"{base}/postings")
 
 
-def _append_classified(path: str):
+def append_classified(path: str):
+    """The ``foreachBatch`` handler: classify a batch of update lines and append it under ``path``."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = product_csv.classify_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         classified.write.mode("append").partitionBy("status").parquet(path)
@@ -58,7 +60,7 @@ def start_catalog_stream(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start classifying streamed update lines into ``paths.lines``."""
-    writer = lines.writeStream.foreachBatch(_append_classified(paths.lines)).option(
+    writer = lines.writeStream.foreachBatch(append_classified(paths.lines)).option(
         "checkpointLocation", paths.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)

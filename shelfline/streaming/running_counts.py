@@ -60,7 +60,9 @@ def running_counts(stream: DataFrame, grains=TG.GRAINS, dedup_watermark: str | N
     )
 
 
-def _append_updates(path: str):
+def append_updates(path: str):
+    """The ``foreachBatch`` handler: append the batch's changed buckets under ``path``."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
@@ -84,7 +86,7 @@ def start_running_counts(
     counts = running_counts(stream, dedup_watermark=dedup_watermark)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(paths.updates))
+        .foreachBatch(append_updates(paths.updates))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)

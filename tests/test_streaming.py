@@ -95,6 +95,9 @@ def test_catalog_stream_equals_batch_refresh(spark):
             write_piece(lines.filter(pc.equal(lines.column("file_name"), name)), landing, files.index(name))
         stream = table_stream(spark, landing, "product_lines", files="*.parquet")
         CS.start_catalog_stream(stream, paths, available_now=True).awaitTermination()
+    # Replay the first file's batch, as after a stop between writing and committing it.
+    first = spark.read.schema(stream.schema).parquet(os.path.join(landing, "part-000.parquet"))
+    CS.append_classified(paths.lines)(first, 0)
     base = read_table(spark, root, "product")
     got_catalog = CS.current_catalog(spark, base, paths)
     version = catalog.load_product_lines(spark, root)
