@@ -72,11 +72,9 @@ def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFram
     """
     spark = msgs.sparkSession
     rows = EV.enrich(msgs).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    slices = _touched_slices(rows)
-    if not slices:
-        return msgs.limit(0)
     archived = read_if_exists(spark, archive_path)
-    if archived is None:
+    slices = [] if archived is None else _touched_slices(rows)
+    if archived is None or not slices:
         present = earlier = None
     else:
         touched = archived.filter(_slice_filter(slices)).select(*schemas.MESSAGE_KEY, "batch_id")
