@@ -47,7 +47,10 @@ def test_top_lists_equal_scoring_every_pair(spark, sf01, model_parts):
     reviewed_ids = reviews.reviewed_pairs(spark, sf01)
     # Brute force: score every unreviewed pair, then rank.
     pairs = R.candidate_pairs(ratings, reviewed_ids)
-    brute = R.top_distinct_scores(R.score_pairs(pairs, model, customers, products))
+    scored = R.score_pairs(pairs, model, customers, products)
+    # Attaching factors before the cross product scores exactly the same pairs the same way.
+    assert rows_of(R.score_unreviewed(ratings, reviewed_ids, model, customers, products)) == rows_of(scored)
+    brute = R.top_distinct_scores(scored)
     cust = customers.select(F.col("id").alias("customer_id"), F.col("idx").alias(R.USER))
     prod = products.select(F.col("id").alias("product_id"), F.col("idx").alias(R.ITEM))
     reviewed = reviewed_ids.join(cust, "customer_id").join(prod, "product_id").select(R.USER, R.ITEM)
