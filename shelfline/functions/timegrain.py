@@ -50,6 +50,27 @@ def epoch_millis(ts) -> Column:
     )
 
 
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a UTC wall-clock timestamp."""
+    wall = as_wallclock(ts)
+    days = F.datediff(F.to_date(wall), _epoch_date()).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), wall)
+    return (
+        days * F.lit(DAY_MS * 1000)
+        + F.hour(wall).cast("long") * F.lit(3_600_000_000)
+        + F.minute(wall).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def utc_instant(ts) -> Column:
+    """A UTC wall-clock timestamp as the instant (TIMESTAMP) it names, in any session zone.
+
+    Event-time watermarks need this type.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
 def _floor_to(ms: Column, size: int) -> Column:
     return ms - F.pmod(ms, F.lit(size).cast("long"))
 

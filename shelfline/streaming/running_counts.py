@@ -43,7 +43,12 @@ def running_counts(stream: DataFrame, grains=TG.GRAINS, dedup_watermark: str | N
     """Streaming DataFrame of running totals per (grain, label, group), in update mode."""
     msgs = stream.select(*schemas.MESSAGE_KEY, "msg_time")
     if dedup_watermark:
-        msgs = msgs.withWatermark("msg_time", dedup_watermark).dropDuplicatesWithinWatermark(schemas.MESSAGE_KEY)
+        # Watermarks run on instants; the UTC wall-clock time is converted exactly.
+        msgs = (
+            msgs.withColumn("_event_time", TG.utc_instant(F.col("msg_time")))
+            .withWatermark("_event_time", dedup_watermark)
+            .dropDuplicatesWithinWatermark(schemas.MESSAGE_KEY)
+        )
     else:
         msgs = msgs.dropDuplicates(schemas.MESSAGE_KEY)
     labels = F.array(

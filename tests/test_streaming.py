@@ -68,18 +68,19 @@ def test_event_job_survives_restart_and_replay(spark, events_root):
     assert rows_of(ES.rollup_totals(spark, paths, initial)) == want
 
 
-def test_running_counts_continue_from_checkpoint(spark, events_root):
+@pytest.mark.parametrize("watermark", [None, "30 days"])
+def test_running_counts_continue_from_checkpoint(spark, events_root, watermark):
     source = pq.read_table(os.path.join(events_root, "event_messages.parquet"))
     landing = tempfile.mkdtemp(prefix="landing-")
     pieces = land(source, 3, landing, redeliver=10)
     paths = RC.RunningCountPaths.under(new_run_dir(spark, "test_running_counts"))
     write_piece(pieces[0], landing, 0)
     stream = table_stream(spark, landing, "event_messages", files="*.parquet")
-    RC.start_running_counts(stream, paths, available_now=True).awaitTermination()
+    RC.start_running_counts(stream, paths, available_now=True, dedup_watermark=watermark).awaitTermination()
     for i in (1, 2):
         write_piece(pieces[i], landing, i)
     stream = table_stream(spark, landing, "event_messages", files="*.parquet")
-    RC.start_running_counts(stream, paths, available_now=True).awaitTermination()
+    RC.start_running_counts(stream, paths, available_now=True, dedup_watermark=watermark).awaitTermination()
     assert rows_of(RC.latest_counts(spark, paths)) == rows_of(events.rollup_all_grains(spark, events_root))
 
 

@@ -51,3 +51,16 @@ def test_year_end_falls_in_different_buckets(spark):
     a = _labels(spark, "2023-12-31 23:59:59.999", "stored")
     b = _labels(spark, "2024-01-01 00:00:00", "stored")
     assert all(x != y for x, y in zip(a, b))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_utc_instant_round_trips(spark, zone):
+    df = spark.createDataFrame([("2025-11-02 05:30:00.123456",), ("1969-12-31 23:59:59.5",)], "s string")
+    df = df.select(F.col("s").cast("timestamp_ntz").alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = df.select(F.unix_micros(TG.utc_instant("t")).alias("us"), TG.epoch_millis("t").alias("ms")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r["us"] for r in got] == [1762061400123456, -500000]
+    assert [r["ms"] for r in got] == [1762061400123, -500]
