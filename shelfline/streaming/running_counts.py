@@ -6,11 +6,12 @@ changed with their new totals, and the state lives in the checkpoint, so a
 restart continues from it. Redelivered copies are dropped by a streaming
 deduplication on the message position.
 
-State size: the deduplication keeps one entry per distinct message and the
-aggregation one per bucket. With ``dedup_watermark`` set, the deduplication
-only remembers messages within that delay of the newest event time, which
-bounds its state; a copy redelivered later than that would count twice.
-Large state belongs in the RocksDB state store (``use_rocksdb``).
+State size: without a watermark the deduplication keeps one entry per
+distinct message and the aggregation one per bucket, so any late message
+still counts. With ``watermark`` set, messages and second-to-day windows are
+forgotten once event time has moved that far past them, which bounds the
+state; messages later than the watermark are dropped. Large state belongs in
+the RocksDB state store (``use_rocksdb``).
 """
 
 from __future__ import annotations
@@ -38,31 +39,66 @@ class RunningCountPaths:
         return cls(f"{base}/updates", f"{base}/_checkpoint")
 
 
-def running_counts(stream: DataFrame, grains=TG.GRAINS, dedup_watermark: str | None = None,
+_WINDOWS = {"second": "1 second", "minute": "1 minute", "hour": "1 hour", "day": "1 day"}
+
+
+def _rows(counts: DataFrame, grain: str, label, group: str) -> DataFrame:
+    return counts.select(
+        F.lit(grain).alias("rollup_type"), label.cast("string").alias("rollup_time"),
+        F.lit(group).alias("rollup_grouping_id"), F.lit("").alias("rollup_sub_grouping_id"),
+        F.col("_n").cast("long").alias("rollup_value"),
+    )
+
+
+def running_counts(stream: DataFrame, grains=TG.GRAINS, watermark: str | None = None,
                    group: str = "click") -> DataFrame:
-    """Streaming DataFrame of running totals per (grain, label, group), in update mode."""
+    """Streaming DataFrame of running totals per (grain, label, group), in update mode.
+
+    Without ``watermark`` every bucket and every seen message stays in state,
+    so any late message still counts. With ``watermark`` (such as
+    ``"3 days"``) the deduplication forgets messages, and the second to day
+    counts their windows, once event time has moved that far past them, which
+    bounds the state; messages later than that are dropped.
+    """
     msgs = stream.select(*schemas.MESSAGE_KEY, "msg_time")
-    if dedup_watermark:
-        # Watermarks run on instants; the UTC wall-clock time is converted exactly.
-        msgs = (
-            msgs.withColumn("_event_time", TG.utc_instant(F.col("msg_time")))
-            .withWatermark("_event_time", dedup_watermark)
-            .dropDuplicatesWithinWatermark(schemas.MESSAGE_KEY)
-        )
-    else:
+    if watermark is None:
         msgs = msgs.dropDuplicates(schemas.MESSAGE_KEY)
-    labels = F.array(
-        *[F.struct(F.lit(g).alias("t"), TG.bucket_label(F.col("msg_time"), g).alias("l")) for g in grains]
-    )
-    buckets = msgs.select(F.explode(labels).alias("b"))
-    return (
-        buckets.groupBy(F.col("b.t").alias("rollup_type"), F.col("b.l").alias("rollup_time"))
-        .agg(F.count(F.lit(1)).cast("long").alias("rollup_value"))
-        .select(
-            "rollup_type", "rollup_time", F.lit(group).alias("rollup_grouping_id"),
-            F.lit("").alias("rollup_sub_grouping_id"), "rollup_value",
+        labels = F.array(
+            *[F.struct(F.lit(g).alias("t"), TG.bucket_label(F.col("msg_time"), g).alias("l")) for g in grains]
+        )
+        counts = (
+            msgs.select(F.explode(labels).alias("b"))
+            .groupBy(F.col("b.t").alias("_t"), F.col("b.l").alias("_l"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
+        return counts.select(
+            F.col("_t").alias("rollup_type"), F.col("_l").alias("rollup_time"),
+            F.lit(group).alias("rollup_grouping_id"), F.lit("").alias("rollup_sub_grouping_id"),
+            F.col("_n").cast("long").alias("rollup_value"),
         )
+    # Watermarks run on instants; the UTC wall-clock time is converted exactly.
+    timed = (
+        msgs.withColumn("_event_time", TG.utc_instant(F.col("msg_time")))
+        .withWatermark("_event_time", watermark)
+        .dropDuplicatesWithinWatermark(schemas.MESSAGE_KEY)
     )
+    parts = []
+    for grain in grains:
+        if grain in _WINDOWS:
+            # Epoch-aligned windows on the instant: finished windows leave the state.
+            counts = timed.groupBy(F.window("_event_time", _WINDOWS[grain]).alias("_w")).agg(
+                F.count(F.lit(1)).alias("_n")
+            )
+            parts.append(_rows(counts, grain, F.unix_millis(F.col("_w.start")), group))
+        else:
+            counts = timed.groupBy(TG.bucket_label(F.col("msg_time"), grain).alias("_l")).agg(
+                F.count(F.lit(1)).alias("_n")
+            )
+            parts.append(_rows(counts, grain, F.col("_l"), group))
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def append_updates(path: str):
@@ -79,7 +115,7 @@ def start_running_counts(
     paths: RunningCountPaths,
     trigger_interval: str = "10 seconds",
     available_now: bool = False,
-    dedup_watermark: str | None = None,
+    watermark: str | None = None,
     use_rocksdb: bool = True,
 ) -> StreamingQuery:
     """Start the running-count query; every batch appends its changed buckets to ``paths.updates``."""
@@ -88,7 +124,7 @@ def start_running_counts(
     if use_rocksdb and spark.conf.get(key, None) is None:
         # Only when the session has not chosen a state store itself.
         spark.conf.set(key, ROCKSDB)
-    counts = running_counts(stream, dedup_watermark=dedup_watermark)
+    counts = running_counts(stream, watermark=watermark)
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(append_updates(paths.updates))

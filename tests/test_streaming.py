@@ -76,11 +76,11 @@ def test_running_counts_continue_from_checkpoint(spark, events_root, watermark):
     paths = RC.RunningCountPaths.under(new_run_dir(spark, "test_running_counts"))
     write_piece(pieces[0], landing, 0)
     stream = table_stream(spark, landing, "event_messages", files="*.parquet")
-    RC.start_running_counts(stream, paths, available_now=True, dedup_watermark=watermark).awaitTermination()
+    RC.start_running_counts(stream, paths, available_now=True, watermark=watermark).awaitTermination()
     for i in (1, 2):
         write_piece(pieces[i], landing, i)
     stream = table_stream(spark, landing, "event_messages", files="*.parquet")
-    RC.start_running_counts(stream, paths, available_now=True, dedup_watermark=watermark).awaitTermination()
+    RC.start_running_counts(stream, paths, available_now=True, watermark=watermark).awaitTermination()
     assert rows_of(RC.latest_counts(spark, paths)) == rows_of(events.rollup_all_grains(spark, events_root))
 
 
