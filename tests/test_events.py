@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.functions import timegrain as TG
 from shelfline.operators import events as EV
@@ -75,3 +76,20 @@ def test_redelivered_and_late_messages(spark):
     assert enriched[2]["value"] is None and enriched[1]["uuid"] != enriched[2]["uuid"]
     keyed = EV.rollup(df, group_col="msg_key")
     assert {r[2] for r in keyed.collect()} == {"k"}
+
+
+def test_bucket_bounds_of_stored_labels():
+    day = dt.timedelta(days=1)
+    assert EV.bucket_bounds("month", "1764460800000") == (dt.datetime(2025, 12, 1), dt.datetime(2026, 1, 1))
+    assert EV.bucket_bounds("year", "1735603200000") == (dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1))
+    assert EV.bucket_bounds("day", "1766534400000") == (dt.datetime(2025, 12, 24), dt.datetime(2025, 12, 24) + day)
+    assert EV.bucket_bounds("second", "1767225599000")[1] == dt.datetime(2026, 1, 1)
+    assert EV.bucket_bounds("month", "1764547200000", "calendar")[0] == dt.datetime(2025, 12, 1)
+
+
+@pytest.mark.parametrize("grain", ["hour", "month", "year"])
+def test_bucket_lookup_equals_full_merge(spark, sf01, grain):
+    merged = events.merged_rollups(spark, sf01).filter(f"rollup_type = '{grain}'")
+    label = merged.orderBy(F.col("rollup_value").desc(), "rollup_time").first()["rollup_time"]
+    got = events.merged_bucket(spark, sf01, grain, label)
+    assert rows_of(got) == rows_of(merged.filter(F.col("rollup_time") == label))
