@@ -130,3 +130,30 @@ def test_stock_csv_export_reads_back(spark, sf01):
     stock.stock_csv_export(spark, sf01).select("line").write.mode("overwrite").text(f"{folder}/out")
     back = read_stock_csv(spark, f"{folder}/out")
     assert rows_of(back) == rows_of(current.select("product_id", "location", "quantity"))
+
+
+def test_published_versions_stay_readable(spark):
+    from shelfline.config import new_run_dir
+    from shelfline.sources.sinks import current_record, publish_table, read_current
+
+    root = new_run_dir(spark, "test_versions")
+    assert current_record(spark, root) is None
+    first = publish_table(spark.range(3).withColumnRenamed("id", "k"), root, sort_by=["k"])
+    second = publish_table(spark.range(5).withColumnRenamed("id", "k"), root, sort_by=["k"], through_batch=7)
+    assert read_current(spark, root).count() == 5
+    assert current_record(spark, root) == (second, 7)
+    assert spark.read.parquet(first).count() == 3  # the previous version is untouched
+
+
+def test_enrich_options(spark):
+    import datetime as dt
+
+    from shelfline.operators import events as EV
+
+    rows = [("events", 1, 5, "k", "v", dt.datetime(2024, 3, 15, 10, 20, 30, 500000), "view")]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, msg_key string,"
+                                     " msg_value string, msg_time timestamp_ntz, kind string")
+    r = EV.enrich(df, type_col="kind", month_from_zero=False).first()
+    assert (r["year"], r["month"], r["day"], r["hour"], r["minute"], r["second"]) == (2024, 3, 15, 10, 20, 30)
+    assert r["record_type_code"] == "view"
+    assert EV.enrich(df).first()["month"] == 2
