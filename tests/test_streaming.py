@@ -90,25 +90,32 @@ def test_catalog_stream_equals_batch_refresh(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     files = sorted(set(lines.column("file_name").to_pylist()))
     paths = CS.CatalogStreamPaths.under(new_run_dir(spark, "test_catalog_stream"))
+    base = read_table(spark, root, "product")
+    base_postings = IX.build_postings(base)
     half = len(files) // 2
     for phase in (files[:half], files[half:]):
         for name in phase:
             write_piece(lines.filter(pc.equal(lines.column("file_name"), name)), landing, files.index(name))
         stream = table_stream(spark, landing, "product_lines", files="*.parquet")
-        CS.start_catalog_stream(stream, paths, available_now=True).awaitTermination()
+        # Snapshots of catalog and postings every other batch while the stream runs.
+        CS.start_catalog_stream(stream, paths, available_now=True, base=base, base_postings=base_postings,
+                                compact_every=2).awaitTermination()
     # Replay the first file's batch, as after a stop between writing and committing it.
     first = spark.read.schema(stream.schema).parquet(os.path.join(landing, "part-000.parquet"))
     CS.append_classified(paths.lines)(first, 0)
-    base = read_table(spark, root, "product")
     got_catalog = CS.current_catalog(spark, base, paths)
     version = catalog.load_product_lines(spark, root)
     want_catalog = catalog.upserted_catalog(base, catalog.parsed_rows(spark, version))
     assert rows_of(got_catalog) == rows_of(want_catalog)
-    got = CS.current_postings(spark, base, IX.build_postings(base), paths)
+    got = CS.current_postings(spark, base, base_postings, paths)
     assert rows_of(got) == rows_of(index.search_index_refresh(spark, root))
     # Refreshing equals rebuilding over the updated catalog.
     assert rows_of(got) == rows_of(IX.build_postings(want_catalog))
     assert rows_of(CS.quarantined(spark, paths)) == rows_of(catalog.quarantine_rows(spark, version))
+    # A final snapshot reads the same as merging on read.
+    _, postings = CS.publish_current(spark, base, base_postings, paths)
+    assert rows_of(spark.read.parquet(postings)) == rows_of(got)
+    assert rows_of(CS.current_catalog(spark, base, paths)) == rows_of(want_catalog)
 
 
 def test_table_stream_reads_single_file_and_folder_tables(spark, events_root):
