@@ -1,8 +1,10 @@
 """Run one named job over a folder of input tables.
 
-    spark-submit shelfline/cli.py search_term_page /data/shop --show 10
+    spark-submit --py-files shelfline.zip shelfline/cli.py search_term_page /data/shop --show 10
     python -m shelfline.cli rollup_merge /data/shop --out /data/out/rollup
 
+(``shelfline.zip`` is the package zipped, ``zip -r shelfline.zip shelfline``.)
+
 The session comes from the environment (``spark-submit`` settings or a local
 session); ``spark.checkpoint.dir`` must name shared storage for jobs that
 store tables.
@@ -17,8 +19,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import catalog, events, index, reviews, search, shoppers, stock
-from .streaming import jobs as streams
+from shelfline.plans import catalog, events, index, reviews, search, shoppers, stock
+from shelfline.streaming import jobs as streams
 
 _MODULES = (search, index, catalog, stock, shoppers, reviews, events, streams)
 
