@@ -95,3 +95,23 @@ def test_als_recovers_planted_taste_groups(spark):
     assert len(top) >= 280
     hits = [int(r["customer_id"][1:]) % 3 == int(r["product_id"][1:]) % 3 for r in top]
     assert sum(hits) / len(hits) > 0.9
+
+
+def test_holdout_quality_beats_chance_on_planted_groups(spark):
+    import datetime as dt
+
+    # Made-up review log: three groups of shoppers, each reviewing only its own group's products.
+    rnd = random.Random(11)
+    start = dt.datetime(2025, 1, 1)
+    rows = [
+        (f"p{p:03d}", f"c{c:03d}", "r", None, None, rnd.randint(1, 5), start + dt.timedelta(hours=rnd.randint(0, 5000)))
+        for c in range(300) for p in range(60) if p % 3 == c % 3 and rnd.random() < 0.35
+    ]
+    reviews_df = spark.createDataFrame(
+        rows, "product_id string, customer_id string, review_date string, title string, comment string,"
+              " rating int, written_at timestamp_ntz")
+    q = reviews.holdout_quality(reviews_df, holdout=0.2).first()
+    assert q["customers_evaluated"] > 200 and q["recommended"] > 0
+    # Chance: a held-out pair among all products a shopper has not reviewed before the cut.
+    chance = q["heldout_pairs"] / (q["customers_evaluated"] * 60 - q["train_ratings"])
+    assert q["precision"] > 3 * chance and q["hit_rate"] > 0.25
