@@ -115,3 +115,14 @@ def test_holdout_quality_beats_chance_on_planted_groups(spark):
     # Chance: a held-out pair among all products a shopper has not reviewed before the cut.
     chance = q["heldout_pairs"] / (q["customers_evaluated"] * 60 - q["train_ratings"])
     assert q["precision"] > 3 * chance and q["hit_rate"] > 0.25
+
+
+def test_holdout_quality_without_earlier_reviews(spark):
+    import datetime as dt
+
+    # Made-up reviews all written at one time: nothing lies before the cut.
+    rows = [("p1", "c1", "r", None, None, 5, dt.datetime(2025, 1, 1)), ("p2", "c2", "r", None, None, 4, dt.datetime(2025, 1, 1))]
+    df = spark.createDataFrame(rows, "product_id string, customer_id string, review_date string, title string,"
+                                     " comment string, rating int, written_at timestamp_ntz")
+    q = reviews.holdout_quality(df).first()
+    assert q["train_ratings"] == 0 and q["recommended"] == 0 and q["precision"] is None
