@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Entries that a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 #: Ranks later than any merge.
 NEVER = 1 << 32
 #: A space that is not a plain gap between two other characters.

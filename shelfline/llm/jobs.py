@@ -7,11 +7,17 @@ be compared without moving the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import language, quality, toxicity
 from .bpe import decoded, with_token_ids
-from .tables import read
+from .tables import read, stored
+
+
+def _remainder(of: int) -> Column:
+    """A document's fold: the CRC-32 of its id in decimal, modulo ``of``."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -26,3 +32,32 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(decoded("token_ids"), 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; a third of the documents is held out from training."""
+    docs = read(spark, root, "documents")
+    labels = read(spark, root, "labels").where(_remainder(3) != 1)
+    model = toxicity.train(docs, labels)
+    return docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), model.score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every document; a fifth of the documents is held out from training."""
+    docs = read(spark, root, "documents")
+    model = language.train(docs.where(_remainder(5) != 0))
+    return docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), model.predict("text").alias("found")).select(
+        "doc_id", "held_out", "found.*"
+    )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the quality rules to every document."""
+    measured = stored(quality.with_statistics(read(spark, root, "documents").select("doc_id", "text")).drop("text"), "quality")
+    verdicts = quality.judged(measured, quality.train(measured, read(spark, root, "labels")))
+    return verdicts.select(
+        "doc_id", "rules.n_words", "rules.word_chars", "rules.n_symbols", "rules.n_dup_lines", "rules.n_repeat_words",
+        "base_failed", "kept", "anomaly",
+    )
