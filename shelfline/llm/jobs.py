@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, quality, toxicity
+from . import language, quality, simhash, toxicity
 from .bpe import decoded, with_token_ids
+from .repeats import without_repeats
 from .tables import read, stored
 
 
@@ -61,3 +62,19 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "rules.n_words", "rules.word_chars", "rules.n_symbols", "rules.n_dup_lines", "rules.n_repeat_words",
         "base_failed", "kept", "anomaly",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints over three-word shingles differ in at most three bits."""
+    found = simhash.near_duplicates(read(spark, root, "documents"), shingle=3, distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every byte covered by 400 bytes that occur twice in the documents."""
+    left = without_repeats(read(spark, root, "documents").select("doc_id", "text"), length=400)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return left.select(
+        "doc_id", size.alias("n_bytes"), (size - F.length("kept")).alias("n_removed"),
+        F.col("gaps").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

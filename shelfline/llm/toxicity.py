@@ -148,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Tox
     )
     marked = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(picked), "doc_id").select("text", "toxic").repartition(F.xxhash64("text")).persist()
+        .join(F.broadcast(picked), "doc_id").repartition("doc_id").persist()
     )
     names = find_voters(marked)
 
