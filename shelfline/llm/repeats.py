@@ -96,7 +96,7 @@ def shared_windows(parts: list[bytes], length: int) -> list[list[tuple[int, int]
     sizes = np.array([len(p) + 1 for p in parts])
     text = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8).astype(np.int64) + 2
     first = np.cumsum(sizes) - sizes
-    text[first + sizes - 1] = 1  # below every byte, so that no match runs on into the next part
+    text[first + sizes - 1] = 1
     text = np.append(text, 0)
     before, common = permuted_common_prefixes(text, suffix_array(text), length)
     hits = np.flatnonzero(common >= length)
@@ -104,7 +104,8 @@ def shared_windows(parts: list[bytes], length: int) -> list[list[tuple[int, int]
     marked[hits] = marked[before[hits]] = 1
     out = []
     for at, size in zip(first, sizes):
-        edges = np.flatnonzero(np.diff(marked[at:at + size], prepend=0, append=0))
+        # Later starts would run on into the next part.
+        edges = np.flatnonzero(np.diff(marked[at:at + size - length], prepend=0, append=0))
         out.append([(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])])
     return out
 
