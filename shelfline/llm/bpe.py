@@ -49,6 +49,12 @@ def default_ranks() -> bytes:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks."""
+    rows = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in rows}
+
+
 def merge(data: bytes, ranks: dict[bytes, int], until: int = 1) -> list[bytes]:
     """Merge the best-ranked neighbours until ``until`` parts or no pair is left; for short inputs."""
     parts = [data[i:i + 1] for i in range(len(data))]
@@ -78,8 +84,7 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary of merge ranks."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        rows = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
+        self.ranks = parse_ranks(rank_file)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         self.width = max(map(len, self.ranks))

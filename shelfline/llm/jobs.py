@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from . import language, quality, simhash, toxicity
 from .bpe import decoded, with_token_ids
+from .packing import pack, token_pieces
 from .repeats import without_repeats
 from .tables import read, stored
 
@@ -78,3 +79,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", size.alias("n_bytes"), (size - F.length("kept")).alias("n_removed"),
         F.col("gaps").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of at most 1024."""
+    return pack_documents(read(spark, root, "documents"))
+
+
+def pack_documents(docs: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Where every piece of ``docs`` belongs, with a checksum of its tokens instead of the tokens."""
+    pieces = token_pieces(docs, capacity=capacity)
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
+    return pack(stored(slim, "pieces"), capacity)
