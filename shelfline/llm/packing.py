@@ -125,13 +125,12 @@ def pack(pieces: DataFrame, capacity: int = 1024, key: tuple[str, ...] = ("doc_i
     places = spark.createDataFrame(plan(counts, capacity), PLAN).withColumnsRenamed({"length": "_length", "offset": "_offset"})
 
     within = Window.partitionBy("_group", "length").orderBy(*key)
-    numbered = rows.withColumn("_number", F.row_number().over(within) - 1).join(before, ["length", "_group"])
-    number = F.col("_number") + F.col("_before")
-    placed = numbered.drop("sequence_id", "offset").join(
-        F.broadcast(places),
-        (F.col("length") == F.col("_length")) & (number >= F.col("first")) & (number < F.col("first") + F.col("pieces")),
+    numbered = (
+        rows.drop("sequence_id", "offset").withColumn("_within", F.row_number().over(within) - 1)
+        .join(before, ["length", "_group"]).withColumn("_number", F.col("_within") + F.col("_before"))
     )
-    return placed.select(
+    rank = F.col("_number") - F.col("first")
+    return numbered.join(F.broadcast(places), F.col("length") == F.col("_length")).where(rank.between(0, F.col("pieces") - 1)).select(
         *(c for c in pieces.columns if c not in ("sequence_id", "offset")),
-        (F.col("sequence") + number - F.col("first")).alias("sequence_id"), F.col("_offset").cast("long").alias("offset"),
+        (F.col("sequence") + rank).alias("sequence_id"), F.col("_offset").cast("long").alias("offset"),
     )
