@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from . import language, quality, simhash, toxicity
 from .bpe import decoded, with_token_ids
+from .lm_scores import difference_scores
 from .packing import pack, token_pieces
 from .repeats import without_repeats
 from .tables import read, stored
@@ -91,3 +92,9 @@ def pack_documents(docs: DataFrame, capacity: int = 1024) -> DataFrame:
     pieces = token_pieces(docs, capacity=capacity)
     slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
     return pack(stored(slim, "pieces"), capacity)
+
+
+def target_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by how much it resembles those labelled good and not toxic."""
+    good = read(spark, root, "labels").where("quality = 1 and toxic = 0")
+    return difference_scores(read(spark, root, "documents"), good)

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bpe import SPLIT_PATTERN, default_ranks, parse_ranks
@@ -28,6 +28,18 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_file), special_tokens={})
 
 
+def encoded_fast(text: Column | str, rank_file: bytes | None = None) -> Column:
+    """Packed token ids of a text column by the tiktoken library; null and empty texts have none."""
+    ranks = rank_file or default_ranks()
+
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        encode = _encoding(ranks).encode_to_numpy
+        return pa.array([encode(t.as_py() or "", disallowed_special=()).astype("<u4").tobytes() for t in texts], pa.binary())
+
+    return encode(F.col(text) if isinstance(text, str) else text)
+
+
 def cut_points(tokens: int, capacity: int) -> list[int]:
     """Where the pieces of a document start: all are full but possibly the first."""
     return [0, *range(tokens % capacity or capacity, tokens, capacity)]
