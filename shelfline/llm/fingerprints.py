@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 SHINGLE, BINS, BITS = 5, 512, 4
+#: Bins that an empty bin tries before all filled ones are compared.
+FIRST = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=1)
-def _orders() -> np.ndarray:
-    """For each bin the place of every other bin in its own random order."""
-    random = np.random.default_rng(2017)
-    return np.argsort(random.random((BINS, BINS), np.float32), axis=1).astype(np.uint16)
+def _orders() -> tuple[np.ndarray, np.ndarray]:
+    """For each bin all bins in a random order of its own, and the place of each bin in that order."""
+    order = np.argsort(np.random.default_rng(2017).random((BINS, BINS)), axis=1)
+    return order[:, :FIRST].copy(), np.argsort(order, axis=1).astype(np.uint16)
 
 
 def shingle_hashes(text: str, shingle: int = SHINGLE) -> np.ndarray:
@@ -50,9 +52,15 @@ def fingerprint(text: str) -> bytes:
     values = np.zeros(BINS, np.uint8)
     values[filled] = hashes[first] & np.uint64(15)
     if len(filled) < BINS:
-        empty = np.ones(BINS, bool)
-        empty[filled] = False
-        values[empty] = values[filled[_orders()[empty][:, filled].argmin(axis=1)]]
+        first, place = _orders()
+        is_filled = np.zeros(BINS, bool)
+        is_filled[filled] = True
+        empty = np.flatnonzero(~is_filled)
+        hit = is_filled[first[empty]]
+        near = hit.any(axis=1)
+        values[empty[near]] = values[first[empty[near], hit[near].argmax(axis=1)]]
+        rest = empty[~near]
+        values[rest] = values[filled[place[rest][:, filled].argmin(axis=1)]]
     return (values[::2] << 4 | values[1::2]).tobytes()
 
 

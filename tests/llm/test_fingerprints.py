@@ -10,7 +10,7 @@ from shelfline.llm.fingerprints import BINS, BITS, fingerprint, fingerprints, li
 
 
 def exact(a: str, b: str) -> float:
-    one, two = ({tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in (a, b))
+    one, two = ({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in (a.split(), b.split()))
     return len(one & two) / len(one | two)
 
 
