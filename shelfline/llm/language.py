@@ -77,7 +77,7 @@ class LanguageModel:
         return predict(F.col(text) if isinstance(text, str) else text)
 
 
-def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-2) -> LanguageModel:
+def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression on the landmark approximation of the n-gram kernel.
 
     The first ``landmarks`` texts of each language are the landmarks.
@@ -95,7 +95,7 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridg
     target = np.where(at[:, None] == np.arange(len(names)), 1.0, -1.0)
     # Every language weighs the same, however many texts it has.
     weight = (1 / np.bincount(at))[at][:, None]
-    solved = np.linalg.solve(z.T @ (z * weight) + ridge * np.eye(z.shape[1]) / 10, z.T @ (target * weight))
+    solved = np.linalg.solve(z.T @ (z * weight) + ridge * np.eye(z.shape[1]), z.T @ (target * weight))
     return LanguageModel(names, (marks.T @ (whiten @ solved)).astype(np.float32))
 
 

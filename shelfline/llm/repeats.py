@@ -11,21 +11,20 @@ bytes move between machines before the final cut.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from .suffixes import permuted_common_prefixes, suffix_array
 from .tables import stored
 
 #: Window starts handled at a time within a text, and bytes of one suffix array.
 BLOCK, SHARD = 1 << 20, 1 << 19
-#: Different stretches of one gram from which on its windows are dealt out one by one.
+#: Different stretches of one gram from which on they are filed again under longer grams.
 CROWDED = 64
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.ones((2, 1), np.uint64)
@@ -66,14 +65,13 @@ def _first_minimum(hashes: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(behind[:n], ahead[width - 1:width - 1 + n]) & place).astype(np.int64)
 
 
-def stretches(data: bytes, length: int) -> list[tuple[int, int, int, int, int]]:
-    """The stretches of a text as (start, windows, times, gram, content).
+def stretches(data: bytes, length: int, gram: int) -> list[tuple[int, int, int, int, int]]:
+    """The stretches of a text, filed under grams of ``gram`` bytes, as (start, windows, times, gram, content).
 
     ``times`` equal stretches that follow each other, as in a text that repeats
     a few characters, are one entry.
     """
     out: list[tuple[int, int, int, int, int]] = []
-    gram = length // 2
     values = np.frombuffer(data, np.uint8)
     for at in range(0, len(data) - length + 1, BLOCK):
         part = values[at:at + BLOCK + length - 1]
@@ -134,14 +132,14 @@ def _sharded(length: int):
     return run
 
 
-def _stretches_of(data: Column, length: int) -> Column:
+def _stretches_of(data: Column, length: int, gram: int) -> Column:
     """``stretches`` as a column: an array of structs."""
     names, kinds = ["start", "windows", "times", "gram", "content"], [pa.int32()] * 3 + [pa.int64()] * 2
 
     @F.arrow_udf("array<struct<start:int,windows:int,times:int,gram:bigint,content:bigint>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [stretches(t.as_py(), length) for t in batch]
+            found = [stretches(t.as_py(), length, gram) for t in batch]
             columns = list(zip(*(s for f in found for s in f))) or [[]] * 5
             rows = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), rows)
@@ -149,27 +147,14 @@ def _stretches_of(data: Column, length: int) -> Column:
     return find(data)
 
 
-def _dealt_windows(samples: DataFrame, length: int) -> DataFrame:
-    """The windows that occur twice among ``samples``, compared one by one through 128-bit digests."""
-    @F.arrow_udf("array<binary>")
-    def digests(parts: pa.Array) -> pa.Array:
-        windows = ([xxh3_128_digest(p[i:i + length]) for i in range(len(p) - length + 1)] for p in parts.to_pylist())
-        return pa.array(list(windows), pa.list_(pa.binary()))
+def repeated_windows(rows: DataFrame, length: int, gram: int) -> DataFrame:
+    """Ranges ``first`` to ``end`` of window starts in ``data`` that occur twice in ``rows`` (row, data).
 
-    windows = samples.select("gram", "content", F.posexplode(digests("part")).alias("first", "digest"))
-    twice = windows.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    return windows.join(twice, "digest").select("gram", "content", "first", (F.col("first") + 1).alias("end"))
-
-
-def repeated_passages(rows: DataFrame, length: int = 400) -> DataFrame:
-    """Columns ``row`` and ``passages`` for the rows of ``rows`` (row, data) with repeats.
-
-    ``row`` must be unique. Passages are structs of first and end byte, in
-    order; they may overlap.
+    Where very many different stretches share a gram, as at the edge of a passage
+    that a large part of all texts quote, they are filed again under longer grams,
+    at last under the windows themselves.
     """
-    long_rows = rows.where(F.length("data") >= length)
-    found = stored(long_rows.select("row", F.inline(_stretches_of(F.col("data"), length))), "stretches")
-
+    found = stored(rows.select("row", F.inline(_stretches_of(F.col("data"), length, gram))), "stretches")
     contents = found.groupBy("gram", "content").agg(
         F.sum("times").alias("times"), F.min(F.struct("row", "start", "windows")).alias("sample")
     )
@@ -177,68 +162,97 @@ def repeated_passages(rows: DataFrame, length: int = 400) -> DataFrame:
         F.sum("times").alias("all"), (F.min("content") != F.max("content")).alias("differ")
     ).where(F.col("all") > 1)
     contents = stored(contents.join(grams.drop("all"), "gram"), "repeated-grams")
-    whole = contents.where(F.col("times") > 1).select("gram", "content", F.lit(0).alias("first"), F.col("sample.windows").alias("end"))
-
-    # One sample of every stretch that shares its gram with a different one.
-    differing = contents.where("differ")
-    crowds = differing.groupBy("gram").agg((F.count("*") > CROWDED).alias("crowded"))
-    wanted = differing.join(crowds, "gram").select("sample.*", "gram", "content", "crowded")
-    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "gram", "content", "crowded")).alias("wanted"))
-    samples = stored(
-        long_rows.join(wanted, "row").select("data", F.inline("wanted")).select(
-            "gram", "content", "crowded", F.substring("data", F.col("start") + 1, F.col("windows") + length - 1).alias("part")
-        ), "shared-grams"
-    )
-    matched = (
-        samples.where(~F.col("crowded")).select("gram", "content", "part")
-        .repartition("gram").sortWithinPartitions("gram", "content")
-        .mapInArrow(_sharded(length), "gram bigint, content bigint, first int, end int")
-    )
-    windows = whole.union(matched).union(_dealt_windows(samples.where("crowded"), length))
+    windows = contents.where(F.col("times") > 1).select("gram", "content", F.lit(0).alias("first"), F.col("sample.windows").alias("end"))
+
+    if gram < length:
+        # One sample of every stretch that shares its gram with a different one.
+        differing = contents.where("differ")
+        crowds = differing.groupBy("gram").agg((F.count("*") > CROWDED).alias("crowded"))
+        wanted = differing.join(crowds, "gram").select("sample.*", "gram", "content", "crowded")
+        wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "gram", "content", "crowded")).alias("wanted"))
+        samples = stored(
+            rows.join(wanted, "row").select("data", F.inline("wanted")).select(
+                "gram", "content", "crowded", F.substring("data", F.col("start") + 1, F.col("windows") + length - 1).alias("part")
+            ), "shared-grams"
+        )
+        matched = (
+            samples.where(~F.col("crowded")).select("gram", "content", "part")
+            .repartition("gram").sortWithinPartitions("gram", "content")
+            .mapInArrow(_sharded(length), "gram bigint, content bigint, first int, end int")
+        )
+        windows = windows.union(matched)
+        crowded = samples.where("crowded").select(F.struct("gram", "content").alias("row"), F.col("part").alias("data"))
+        if not crowded.isEmpty():
+            longer = 7 * length // 8 if gram < 7 * length // 8 else length
+            windows = windows.union(repeated_windows(crowded, length, longer).select("row.*", "first", "end"))
 
     # A stretch that follows itself ``times`` times is repeated as a whole.
-    passage = F.struct(
-        (F.col("start") + F.col("first")).alias("first"),
-        (F.col("start") + F.col("windows") * (F.col("times") - 1) + F.col("end") + length - 1).alias("end"),
+    return found.join(windows, ["gram", "content"]).select(
+        "row", (F.col("start") + F.col("first")).alias("first"),
+        (F.col("start") + F.col("windows") * (F.col("times") - 1) + F.col("end")).alias("end"),
     )
-    hits = found.join(windows, ["gram", "content"]).select("row", passage.alias("passage"))
-    return hits.groupBy("row").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
 
 
-def cut(data: bytes, passages: list[dict]) -> tuple[bytes, int]:
-    """``data`` without its passages, and the number of separate gaps that leaves."""
-    kept, at, gaps = [], 0, 0
-    for passage in passages:
-        if passage["first"] > at or not gaps:
-            kept.append(data[at:passage["first"]])
-            gaps += 1
-        at = max(at, passage["end"])
-    return b"".join([*kept, data[at:]]), gaps
+def repeated_passages(rows: DataFrame, length: int = 400) -> DataFrame:
+    """Columns ``row`` and ``passages`` for the rows of ``rows`` (row, data) with repeats.
+
+    ``row`` must be unique. Passages are structs of first and end byte, in
+    order; they may overlap.
+    """
+    windows = repeated_windows(rows.where(F.length("data") >= length), length, length // 2)
+    passage = F.struct("first", (F.col("end") + length - 1).alias("end"))
+    return windows.groupBy("row").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+
 
+def cut(data: bytes, passages: list[dict], whole_characters: bool = False) -> tuple[bytes, int]:
+    """``data`` without its passages, and the number of separate gaps that leaves.
 
-def without_repeats(docs: DataFrame, text: str = "text", length: int = 400, key: str = "doc_id") -> DataFrame:
-    """``docs`` with ``kept`` (the bytes left of ``text``) and ``gaps`` (number of separate passages removed).
+    With ``whole_characters`` a UTF-8 character that is only partly covered stays.
+    """
+    gaps: list[list[int]] = []
+    for passage in passages:
+        if gaps and passage["first"] <= gaps[-1][1]:
+            gaps[-1][1] = max(gaps[-1][1], passage["end"])
+        else:
+            gaps.append([passage["first"], passage["end"]])
+    kept, at = [], 0
+    for first, end in gaps:
+        while whole_characters and first < len(data) and data[first] & 0xC0 == 0x80:
+            first += 1
+        while whole_characters and end < len(data) and data[end] & 0xC0 == 0x80:
+            end -= 1
+        kept.append(data[at:first])
+        at = max(first, end)
+    return b"".join([*kept, data[at:]]), len(gaps)
+
+
+def without_repeats(
+    docs: DataFrame, text: str = "text", length: int = 400, key: str = "doc_id", whole_characters: bool = False,
+    kept: str = "kept", gaps: str = "gaps",
+) -> DataFrame:
+    """``docs`` with the bytes left of ``text`` in column ``kept`` and the number of separate passages removed in ``gaps``.
 
     Every byte covered by ``length`` bytes that also start anywhere else, in the
     same text or another, is removed, first occurrences included; matches are
-    judged on the input. A null text counts as empty. ``key`` need not be unique:
-    rows with equal key and text are alike. Existing columns named ``kept`` or
-    ``gaps`` are replaced.
+    judged on the input. With ``whole_characters`` what is left is valid text:
+    characters that are only partly covered stay. A null text counts as empty. ``key`` need not be unique:
+    rows with equal key and text are alike. Existing columns of the two names
+    are replaced.
     """
     @F.arrow_udf("struct<kept:binary,gaps:int>")
     def remove(data: pa.Array, passages: pa.Array) -> pa.Array:
-        pairs = [cut(d, p) if d is not None else (None, 0) for d, p in zip(data.to_pylist(), passages.to_pylist())]
-        kept, gaps = zip(*pairs) if pairs else ([], [])
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(gaps, pa.int32())], ["kept", "gaps"])
+        pairs = [cut(d, p, whole_characters) if d is not None else (None, 0) for d, p in zip(data.to_pylist(), passages.to_pylist())]
+        left, number = zip(*pairs) if pairs else ([], [])
+        return pa.StructArray.from_arrays([pa.array(left, pa.binary()), pa.array(number, pa.int32())], ["kept", "gaps"])
 
     data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
     row = F.unhex(F.md5(F.concat_ws(":", F.col(key).cast("string"), F.col(text))))
     passages = repeated_passages(docs.select(row.alias("row"), data.alias("data")), length)
-    joined = docs.drop("kept", "gaps").withColumn("_row", row).join(
+    joined = docs.drop(kept, gaps).withColumn("_row", row).join(
         passages.select(F.col("row").alias("_row"), F.col("passages").alias("_passages")), "_row", "left"
     )
     # Texts without repeats stay as they are and never leave the JVM.
     left = remove(F.when(F.col("_passages").isNotNull(), data), "_passages")
-    return joined.withColumn("_left", left).withColumn("kept", F.coalesce("_left.kept", data)).withColumn(
-        "gaps", F.col("_left.gaps")
+    return joined.withColumn("_left", left).withColumn(kept, F.coalesce("_left.kept", data)).withColumn(
+        gaps, F.col("_left.gaps")
     ).drop("_row", "_passages", "_left")

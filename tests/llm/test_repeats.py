@@ -44,7 +44,7 @@ def test_equals_brute_force(spark, docs, monkeypatch, seed, crowded):
 
 def test_long_texts_are_searched_in_blocks(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 64)
-    found = repeats.stretches(bytes(random.Random(1).choices(range(256), k=1000)), 40)
+    found = repeats.stretches(bytes(random.Random(1).choices(range(256), k=1000)), 40, 20)
     assert sum(windows * times for _, windows, times, *_ in found) == 961
     assert all(a[0] + a[1] * a[2] == b[0] for a, b in zip(found, found[1:]))
 
@@ -55,3 +55,10 @@ def test_repeated_ids_and_empty_table(spark):
     rows = without_repeats(spark.createDataFrame([(1, text, 1, ""), (1, text, 2, ""), (None, "b" * 39, 3, ""), (None, None, 4, "")], schema), length=40)
     assert sorted(bytes(r.kept) for r in rows.collect()) == [b"", b"", b"", b"b" * 39]
     assert without_repeats(spark.createDataFrame([], schema), length=40).count() == 0
+
+
+def test_whole_characters_stay():
+    data = "aéb€c".encode()
+    assert repeats.cut(data, [{"first": 2, "end": 5}], True) == ("aé€c".encode(), 1)
+    assert repeats.cut(data, [{"first": 0, "end": 3}, {"first": 3, "end": 4}], True) == ("€c".encode(), 1)
+    assert repeats.cut(data, [{"first": 5, "end": 6}], True) == (data, 1)
