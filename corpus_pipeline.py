@@ -6,7 +6,8 @@ the columns of ``documents``; the last one returns the packed pieces. ``run``
 applies the stages in order and keeps every stage's result in the shared folder,
 so that a lost executor never sends the work back past the last stage.
 
-Null and empty texts are rejected by the first stage; every stage accepts an empty table.
+Null and empty texts are rejected by the first stage. Every stage accepts an
+empty table and passes further columns on, whatever their names.
 """
 
 from __future__ import annotations
@@ -26,16 +27,18 @@ MIN_LANGUAGE_SCORE = 0.3
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no known language; a missing ``lang`` is filled in."""
-    found = docs.withColumn("_found", language.train(docs).predict("text"))
-    known = found.where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language.train(docs).predict("text").alias("found"))
+    known = found.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
+    filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
+    return known.select(filled.alias("row")).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules or whose statistics are out of the ordinary."""
     measured = quality.with_statistics(docs.select("doc_id", "text")).drop("text")
     model = quality.train(stored(measured, "quality"), read(spark, root, "labels"))
-    return quality.judged(quality.with_statistics(docs), model).where("kept").select(docs.columns)
+    rows = quality.with_statistics(docs.select(F.struct("*").alias("row"), "text"))
+    return quality.judged(rows, model).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,8 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages of 400 bytes or more that occur twice; ``n_chars`` follows the text."""
-    left = without_repeats(docs, length=400, whole_characters=True)
-    return left.withColumn("text", F.decode("kept", "UTF-8")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = without_repeats(docs, length=400, whole_characters=True, kept="_kept", gaps="_gaps")
+    return left.withColumn("text", F.decode("_kept", "UTF-8")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
