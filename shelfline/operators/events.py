@@ -5,10 +5,8 @@ A message is identified by (topic, kafka_partition, kafka_offset); a
 redelivered copy is an exact repeat and counts once. Time is the message's
 own UTC time, so a late message counts in its own bucket.
 
-Rollups label each distinct message with its bucket at every grain and count
-them in one aggregation whose partial counts are taken in every task before
-the shuffle: one shuffle of narrow key columns for the deduplication, then
-one of per-task counts. A hot group (one product with a large share of
+Rollups count the distinct messages of each second, then add those counts up at
+every grain. Partial counts are taken in every task before each shuffle. A hot group (one product with a large share of
 messages) is pre-counted in every task, so it never gathers in one place.
 """
 
@@ -133,10 +131,13 @@ def rollup(
     if deduplicate:
         msgs = distinct_messages(msgs)
     key = F.col(group_col) if group_col else F.lit(CLICK)
-    per_message = msgs.select(
-        TG.epoch_millis(F.col("msg_time")).alias("_sec"), key.alias("_group"), F.lit(1).cast("long").alias("_n")
-    ).filter(F.col("_group").isNotNull())
-    return fan_out(per_message, grains, label_style)
+    millis = TG.epoch_millis(F.col("msg_time"))
+    per_second = (
+        msgs.select((millis - F.pmod(millis, F.lit(1000))).alias("_sec"), key.alias("_group"))
+        .filter(F.col("_group").isNotNull())
+        .groupBy("_sec", "_group").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return fan_out(per_second, grains, label_style)
 
 
 def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:

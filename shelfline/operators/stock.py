@@ -58,7 +58,9 @@ def generate_stock(products: DataFrame, seed: int, locations: int = 100) -> Data
     and seed give the same rows whatever the partitioning.
     """
     loc = F.explode(F.sequence(F.lit(0), F.lit(locations - 1))).alias("_i")
-    expanded = products.select("product_id", loc) if locations > 0 else products.select("product_id").limit(0)
+    if locations < 1:
+        return products.select("product_id", F.lit("").alias("location"), F.lit(0).alias("quantity")).limit(0)
+    expanded = products.select("product_id", loc)
     location = F.concat(F.lit("local"), F.col("_i").cast("string"))
     quantity = F.pmod(F.xxhash64(F.lit(seed), F.col("product_id"), location), F.lit(101)).cast("int")
     return expanded.select("product_id", location.alias("location"), quantity.alias("quantity"))

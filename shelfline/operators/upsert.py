@@ -1,6 +1,6 @@
 """Write-by-key: the last write of each key wins.
 
-Rows are reduced per key with ``max_by`` over a write-order struct. The
+Rows are reduced per key to the greatest write-order struct. The
 aggregate is partial before the shuffle, so a key written many times (a hot
 product, a heavy reviewer) is pre-reduced in every task and never gathers in
 one place.
@@ -19,10 +19,16 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     Exact repeats of a row are harmless: they tie and carry the same values.
     """
-    cols = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols]).select(*df.columns)
+    named = [c for c in order if isinstance(c, str)]
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    if len(named) == len(order) and not any("map<" in dict(df.dtypes)[c] for c in rest):
+        # The greatest row by its order columns; every column is carried once.
+        best, cols = F.max(F.struct(*named, *rest)), [*named, *rest]
+    else:
+        cols = [c for c in df.columns if c not in keys]
+        best = F.max_by(F.struct(*cols), F.struct(*order))
+    found = df.groupBy(*keys).agg(best.alias("_best"))
+    return found.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols if c not in keys]).select(*df.columns)
 
 
 def upsert(

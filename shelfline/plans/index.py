@@ -4,9 +4,11 @@ suggestion dictionary, and answer autocomplete requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..config import table_root
+from ..functions.text import tokens
 from ..operators import index as IX
 from ..operators import suggest as SG
 from ..sources.sinks import publish_table
@@ -33,6 +35,29 @@ def search_index_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def typed_searches(messages: DataFrame) -> DataFrame:
+    """The distinct texts ``q`` that shoppers typed: messages that are JSON objects with a text member ``q``."""
+    typed = F.try_variant_get(F.try_parse_json("msg_value"), "$.q", "variant")
+    is_text = F.schema_of_variant(typed) == "STRING"
+    return messages.filter(is_text).select(F.get_json_object("msg_value", "$.q").alias("q")).distinct()
+
+
+def typed_search_results(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """The first page of hits for every text that shoppers typed, answered from the stored postings.
+
+    A hit has any token of the text in its name; the best rated come first.
+    """
+    postings = search_index_build(spark, root).filter(F.col("field") == "name")
+    searches = typed_searches(read_table(spark, root, "event_messages"))
+    words = searches.select("q", F.explode(F.array_distinct(tokens("q"))).alias("token"))
+    hits = words.join(postings, "token").select("q", "product_id").distinct()
+    best = Window.partitionBy("q").orderBy(F.col("avg_rating").desc_nulls_last(), "product_id")
+    rated = hits.join(read_table(spark, root, "product").select("product_id", "name", "avg_rating"), "product_id")
+    return rated.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= limit).select(
+        "q", "position", "product_id", "name", "avg_rating"
+    )
+
+
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
     return SG.build_dictionary(read_table(spark, root, "product"))
 

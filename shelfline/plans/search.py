@@ -33,6 +33,11 @@ def search_rating_histogram(spark: SparkSession, root: str) -> DataFrame:
     return S.facet_range(light_hits(spark, root), "avg_rating", 0, 5, 1)
 
 
+def search_blue_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """The same histogram of the products whose name has the word ``blue``."""
+    return S.facet_range(S.filter_term(read_table(spark, root, "product"), "name", "blue"), "avg_rating", 0, 5, 1)
+
+
 def search_field_facets(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 tags, brands and departments of the ``light`` hits."""
     return S.facet_fields(light_hits(spark, root), FACET_FIELDS, limit=10)
@@ -126,6 +131,8 @@ SELECT b::DOUBLE AS bucket_start,
 FROM range(0, 5) r(b)
 """
 
+BLUE_HISTOGRAM_SQL = RATING_HISTOGRAM_SQL.replace("'light'", "'blue'")
+
 _FIELD_FACETS = f"""
 SELECT field, value, hits FROM (
   SELECT field, value, count(*) AS hits,

@@ -36,6 +36,20 @@ def customer_email_view(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def customer_login_lookup(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
+    """The accounts behind one typed email, read by key from the stored login view.
+
+    Without ``email``, the one that most accounts hold (the smallest of equals).
+    """
+    view = customer_email_view(spark, root)
+    if email is None:
+        most = view.groupBy("email").count().orderBy(F.col("count").desc(), "email").first()
+        if most is None:
+            return view
+        email = most["email"]
+    return view.filter(F.col("email") == email)
+
+
 def shared_emails(view: DataFrame) -> DataFrame:
     """Rows of emails held by two or more accounts, with the number of accounts.
 
@@ -83,3 +97,8 @@ SELECT customer_id, e.key AS label, e.value.street, e.value.street2, e.value.str
        e.value.postal_code, e.value.state, e.value.country, e.value.phone_number
 FROM (SELECT customer_id, unnest(map_entries(addresses)) AS e FROM shoppers WHERE addresses IS NOT NULL) t
 """
+
+LOGIN_LOOKUP_SQL = f"""
+WITH v AS ({EMAIL_VIEW_SQL})
+SELECT * FROM v WHERE email = (SELECT email FROM v GROUP BY email ORDER BY count(*) DESC, email LIMIT 1)
+"""

@@ -37,9 +37,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.min(in_part).alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file split: a bounded broadcast.
     offsets = splits.select("file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "_block"]).select(
+    numbered = raw.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_before") + in_part - F.col("_first") + F.lit(1)).alias("line_no"),
         "line",

@@ -3,9 +3,9 @@
 Every trigger (10 seconds by default) a micro-batch of landed messages is:
 
 1. reduced to distinct messages and enriched into archive rows;
-2. anti-joined with the archive's rows of the days and hours it touches
-   (partition pruning on year, month, day; row-group skipping on hour; key
-   columns only), and the missing rows are appended;
+2. anti-joined with the archive's messages in its range of offsets (files hold
+   offset ranges, so most are skipped; key columns only), and the missing rows
+   are appended;
 3. counted once at all six grains, from the messages that no earlier batch
    archived, and appended as that batch's rollup delta.
 
@@ -30,8 +30,6 @@ from ..functions import timegrain as TG
 from ..operators import events as EV
 from ..sources.sinks import current_record, publish_table, read_if_exists
 
-DAY_COLUMNS = ["year", "month", "day"]
-
 
 @dataclass(frozen=True)
 class EventJobPaths:
@@ -47,45 +45,25 @@ class EventJobPaths:
         return cls(f"{base}/archive", f"{base}/rollup_deltas", f"{base}/rollup", f"{base}/_checkpoint")
 
 
-def _touched_slices(rows: DataFrame) -> list[tuple[int, int, int, list[int]]]:
-    """The (year, month, day, hours) slices of a batch: at most 24 per day it touches."""
-    slices = rows.groupBy(*DAY_COLUMNS).agg(F.array_sort(F.collect_set("hour")).alias("hours")).collect()
-    return [(r["year"], r["month"], r["day"], list(r["hours"])) for r in slices]
-
-
-def _slice_filter(slices: list[tuple[int, int, int, list[int]]]):
-    """Partition filters on the days plus a pushed-down filter on the hours within each."""
-    cond = F.lit(False)
-    for year, month, day, hours in slices:
-        cond = cond | (
-            (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day) & F.col("hour").isin(hours)
-        )
-    return cond
-
-
 def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
     """Append the batch's not yet archived messages; return the messages no earlier batch archived.
 
     ``msgs`` holds the batch's distinct messages. A redelivered copy has the
-    same time as its first delivery, so only the archive's slices of the
-    days and hours this batch touches are read, and only their key columns.
+    offset of its first delivery, so only that range of the archive is looked
+    up, whatever times the messages carry. Rows are written by ranges of the
+    message key: the number of files follows the size of the batch.
     """
     spark = msgs.sparkSession
-    rows = EV.enrich(msgs).withColumn("batch_id", F.lit(batch_id).cast("long"))
     archived = read_if_exists(spark, archive_path)
-    slices = [] if archived is None else _touched_slices(rows)
-    if archived is None or not slices:
-        present = earlier = None
-    else:
-        touched = archived.filter(_slice_filter(slices)).select(*schemas.MESSAGE_KEY, "batch_id")
-        present = touched.select(*schemas.MESSAGE_KEY)
-        earlier = touched.filter(F.col("batch_id") < batch_id).select(*schemas.MESSAGE_KEY)
-    to_write = rows if present is None else rows.join(present, schemas.MESSAGE_KEY, "left_anti")
-    # Each task writes its rows day by day in time order, without a shuffle that would put a
-    # whole day into one task; time-ordered files let later lookups skip row groups by hour.
-    ordered = to_write.sortWithinPartitions(*DAY_COLUMNS, "hour", "minute", "second")
-    ordered.write.mode("append").partitionBy(*DAY_COLUMNS).parquet(archive_path)
-    return msgs if earlier is None else msgs.join(earlier, schemas.MESSAGE_KEY, "left_anti")
+    offsets = msgs.agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")).first()
+    to_write, fresh = msgs, msgs
+    if archived is not None and offsets["low"] is not None:
+        known = archived.filter(F.col("kafka_offset").between(offsets["low"], offsets["high"])).select(*schemas.MESSAGE_KEY, "batch_id")
+        to_write = msgs.join(known, schemas.MESSAGE_KEY, "left_anti")
+        fresh = msgs.join(known.filter(F.col("batch_id") < batch_id), schemas.MESSAGE_KEY, "left_anti")
+    rows = EV.enrich(to_write).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.repartitionByRange(*schemas.MESSAGE_KEY).sortWithinPartitions(*schemas.MESSAGE_KEY).write.mode("append").parquet(archive_path)
+    return fresh
 
 
 def delta_batch(fresh: DataFrame, batch_id: int, deltas_path: str) -> None:
@@ -94,23 +72,27 @@ def delta_batch(fresh: DataFrame, batch_id: int, deltas_path: str) -> None:
     delta.write.mode("append").parquet(deltas_path)
 
 
-def process_batch(paths: EventJobPaths, initial: DataFrame | None = None, compact_every: int | None = None):
+def process_batch(paths: EventJobPaths, initial: DataFrame | None = None, compact_every: int | None = None,
+                  deltas: bool = True):
     """The ``foreachBatch`` handler of the event job.
 
-    With ``compact_every``, every that many batches the deltas so far are
+    With ``deltas`` off, messages are archived but not counted. With ``compact_every``, every that many batches the deltas so far are
     folded into a new totals snapshot (``initial`` holds the totals before the
     first snapshot).
     """
+    if compact_every and initial is None:
+        raise ValueError("compact_every needs the initial totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Deduplicate once; the archive write, the slice list and the delta reuse it.
+        # Deduplicate once; the archive write, the lookup and the delta reuse it.
         msgs = EV.distinct_messages(batch.select(*schemas.EVENT_MESSAGES.fieldNames())).persist()
         try:
             fresh = archive_batch(msgs, batch_id, paths.archive)
-            delta_batch(fresh, batch_id, paths.deltas)
+            if deltas:
+                delta_batch(fresh, batch_id, paths.deltas)
         finally:
             msgs.unpersist()
-        if compact_every and initial is not None and (batch_id + 1) % compact_every == 0:
+        if compact_every and (batch_id + 1) % compact_every == 0:
             compact_rollups(batch.sparkSession, paths, initial, upto_batch=batch_id)
 
     return handle
@@ -123,9 +105,10 @@ def start_event_job(
     available_now: bool = False,
     initial: DataFrame | None = None,
     compact_every: int | None = None,
+    deltas: bool = True,
 ) -> StreamingQuery:
     """Start the event job on a stream of landed messages."""
-    handler = process_batch(paths, initial, compact_every)
+    handler = process_batch(paths, initial, compact_every, deltas)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()

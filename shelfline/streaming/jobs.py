@@ -23,7 +23,8 @@ from .sources import table_stream
 def event_archive_stream(spark: SparkSession, root: str) -> DataFrame:
     """Archive every landed message once, as calendar-split event rows."""
     paths = ES.EventJobPaths.under(new_run_dir(spark, "event_job"))
-    ES.start_event_job(table_stream(spark, root, "event_messages"), paths, available_now=True).awaitTermination()
+    messages = table_stream(spark, root, "event_messages")
+    ES.start_event_job(messages, paths, available_now=True, deltas=False).awaitTermination()
     return ES.archive_rows(spark, paths)
 
 

@@ -11,7 +11,7 @@ distinct message and the aggregation one per bucket, so any late message
 still counts. With ``watermark`` set, messages and second-to-day windows are
 forgotten once event time has moved that far past them, which bounds the
 state; messages later than the watermark are dropped. Large state belongs in
-the RocksDB state store (``use_rocksdb``).
+the RocksDB state store, which the session chooses.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from .. import schemas
 from ..functions import timegrain as TG
 from ..sources.sinks import read_if_exists
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -116,14 +115,8 @@ def start_running_counts(
     trigger_interval: str = "10 seconds",
     available_now: bool = False,
     watermark: str | None = None,
-    use_rocksdb: bool = True,
 ) -> StreamingQuery:
     """Start the running-count query; every batch appends its changed buckets to ``paths.updates``."""
-    spark = stream.sparkSession
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if use_rocksdb and spark.conf.get(key, None) is None:
-        # Only when the session has not chosen a state store itself.
-        spark.conf.set(key, ROCKSDB)
     counts = running_counts(stream, watermark=watermark)
     writer = (
         counts.writeStream.outputMode("update")

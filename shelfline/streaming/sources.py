@@ -15,15 +15,15 @@ def table_stream(
     folder: str,
     table: str,
     files: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read the files of ``table`` landing in ``folder`` as a stream, with the table's declared schema.
 
     Without ``files`` the landed table ``<folder>/<table>.parquet`` is streamed,
     whether it is one file or a folder of part files. ``files`` instead
     streams every file in ``folder`` matching that glob (such as
-    ``"*.parquet"``). Files are taken in arrival order,
-    ``max_files_per_trigger`` per batch.
+    ``"*.parquet"``). A batch takes all files that have arrived, or the first
+    ``max_files_per_trigger`` of them.
     """
     schema = schemas.TABLES[table]
     reader = spark.readStream.schema(schema)

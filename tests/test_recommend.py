@@ -48,8 +48,6 @@ def test_top_lists_equal_scoring_every_pair(spark, sf01, model_parts):
     # Brute force: score every unreviewed pair, then rank.
     pairs = R.candidate_pairs(ratings, reviewed_ids)
     scored = R.score_pairs(pairs, model, customers, products)
-    # Attaching factors before the cross product scores exactly the same pairs the same way.
-    assert rows_of(R.score_unreviewed(ratings, reviewed_ids, model, customers, products)) == rows_of(scored)
     brute = R.top_distinct_scores(scored)
     cust = customers.select(F.col("id").alias("customer_id"), F.col("idx").alias(R.USER))
     prod = products.select(F.col("id").alias("product_id"), F.col("idx").alias(R.ITEM))
@@ -57,14 +55,12 @@ def test_top_lists_equal_scoring_every_pair(spark, sf01, model_parts):
     users = cust.join(reviewed.groupBy(R.USER).count().withColumnRenamed("count", "reviewed_count"), R.USER, "left") \
         .select(R.USER, F.coalesce("reviewed_count", F.lit(0)).alias("reviewed_count"))
     want = {(r["customer_id"], r["product_id"]): r["prediction"] for r in brute.collect()}
-    # A short first list forces several widening rounds; a low exhaustive threshold sends the
-    # heaviest reviewers, and users still open after widening, down the exhaustive path.
-    for first, exhaustive in ((2, 4096), (16, 64), (1024, 16)):
-        fast = R.recommend_unreviewed(model, users, reviewed, products.count(), first_list=first,
-                                      exhaustive_from=exhaustive)
+    # With a short list most users have to be scored against every item.
+    for length in (2, 64, 100_000):
+        fast = R.recommend_unreviewed(model, users, reviewed, products.count(), list_length=length)
         fast = fast.join(cust, R.USER).join(prod, R.ITEM).select("customer_id", "product_id", "prediction")
         got = {(r[0], r[1]): r[2] for r in fast.collect()}
-        assert got.keys() == want.keys(), (first, exhaustive)
+        assert got.keys() == want.keys(), length
         assert all(math.isclose(got[k], want[k], rel_tol=1e-5, abs_tol=1e-6) for k in got)
 
 
@@ -90,7 +86,7 @@ def test_als_recovers_planted_taste_groups(spark):
     customers = R.id_index(ratings, "customer_id", "customer")
     products = R.id_index(ratings, "product_id", "product")
     model = R.train_als(R.index_ratings(ratings, customers, products))
-    scores = R.score_unreviewed(ratings, ratings, model, customers, products)
+    scores = R.score_pairs(R.candidate_pairs(ratings, ratings), model, customers, products)
     top = R.top_distinct_scores(scores, k=1, min_score=0.01).collect()
     assert len(top) >= 280
     hits = [int(r["customer_id"][1:]) % 3 == int(r["product_id"][1:]) % 3 for r in top]
@@ -126,3 +122,26 @@ def test_holdout_quality_without_earlier_reviews(spark):
                                      " comment string, rating int, written_at timestamp_ntz")
     q = reviews.holdout_quality(df).first()
     assert q["train_ratings"] == 0 and q["recommended"] == 0 and q["precision"] is None
+
+
+def test_holdout_keeps_the_rating_before_a_rewrite(spark, monkeypatch):
+    """A review rewritten after the cut trains with its earlier rating and is not held out."""
+    import datetime as dt
+
+    at = lambda day: dt.datetime(2025, 1, 1) + dt.timedelta(days=day)
+    rows = [(f"p{i % 6}", f"c{i // 6}", f"r{i}", None, None, 1 + i % 5, at(i)) for i in range(36)]
+    rows += [("p0", "c0", "again", None, None, 5, at(90)), ("p9", "c1", "new", None, None, 4, at(91)), ("p9", "c0", "old", None, None, 4, at(1))]
+    log = spark.createDataFrame(rows, read_schema())
+    seen = {}
+    monkeypatch.setattr(reviews, "recommend_from", lambda train, known, *a, **k: seen.update(
+        train={(r.product_id, r.customer_id): r.rating for r in train.collect()}, only=[r[0] for r in k["only"].collect()],
+    ) or spark.createDataFrame([("p9", "c1", 0.5)], "product_id string, customer_id string, prediction double"))
+    result = reviews.holdout_quality(log, holdout=0.05).first()
+    assert seen["train"]["p0", "c0"] == 1
+    assert seen["only"] == ["c1"] and (result.heldout_pairs, result.hits) == (1, 1)
+
+
+def read_schema():
+    from shelfline import schemas
+
+    return schemas.TABLES["reviews"]

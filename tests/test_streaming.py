@@ -48,7 +48,7 @@ def test_event_job_survives_restart_and_replay(spark, events_root):
     initial = read_rollup_store(spark, events_root)
     for i in range(2):
         write_piece(pieces[i], landing, i)
-    stream = table_stream(spark, landing, "event_messages", files="*.parquet")
+    stream = table_stream(spark, landing, "event_messages", files="*.parquet", max_files_per_trigger=1)
     # Snapshot the totals every other batch while the stream runs.
     ES.start_event_job(stream, paths, available_now=True, initial=initial, compact_every=2).awaitTermination()
     # Replay batch 1 as if the job had stopped after writing but before committing.
@@ -56,7 +56,7 @@ def test_event_job_survives_restart_and_replay(spark, events_root):
     handler(spark.read.schema(stream.schema).parquet(os.path.join(landing, "part-001.parquet")), 1)
     for i in range(2, 4):
         write_piece(pieces[i], landing, i)
-    stream = table_stream(spark, landing, "event_messages", files="*.parquet")
+    stream = table_stream(spark, landing, "event_messages", files="*.parquet", max_files_per_trigger=1)
     ES.start_event_job(stream, paths, available_now=True).awaitTermination()
 
     batch = rows_of(events.event_enrich(spark, events_root))
@@ -75,11 +75,11 @@ def test_running_counts_continue_from_checkpoint(spark, events_root, watermark):
     pieces = land(source, 3, landing, redeliver=10)
     paths = RC.RunningCountPaths.under(new_run_dir(spark, "test_running_counts"))
     write_piece(pieces[0], landing, 0)
-    stream = table_stream(spark, landing, "event_messages", files="*.parquet")
+    stream = table_stream(spark, landing, "event_messages", files="*.parquet", max_files_per_trigger=1)
     RC.start_running_counts(stream, paths, available_now=True, watermark=watermark).awaitTermination()
     for i in (1, 2):
         write_piece(pieces[i], landing, i)
-    stream = table_stream(spark, landing, "event_messages", files="*.parquet")
+    stream = table_stream(spark, landing, "event_messages", files="*.parquet", max_files_per_trigger=1)
     RC.start_running_counts(stream, paths, available_now=True, watermark=watermark).awaitTermination()
     assert rows_of(RC.latest_counts(spark, paths)) == rows_of(events.rollup_all_grains(spark, events_root))
 
@@ -126,3 +126,34 @@ def test_table_stream_reads_single_file_and_folder_tables(spark, events_root):
         paths = ES.EventJobPaths.under(new_run_dir(spark, "test_layout"))
         ES.start_event_job(table_stream(spark, root, "event_messages"), paths, available_now=True).awaitTermination()
         assert rows_of(ES.archive_rows(spark, paths)) == rows_of(events.event_enrich(spark, events_root))
+
+
+def test_batches_may_span_years(spark):
+    """Messages of 1,000 days arrive in two batches, with a replay; the archive's files follow its size."""
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from shelfline import schemas
+    from shelfline.operators import events as EV
+
+    messages = spark.range(2000).select(
+        F.lit("events").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.lit("p").alias("msg_key"),
+        F.lit("{}").alias("msg_value"), (F.lit(dt.datetime(2023, 1, 1)) + F.make_dt_interval((F.col("id") % 1000).cast("int"))).cast("timestamp_ntz").alias("msg_time"),
+    ).select(*schemas.EVENT_MESSAGES.fieldNames())
+    paths = ES.EventJobPaths.under(new_run_dir(spark, "test_event_years"))
+    handle = ES.process_batch(paths)
+    for batch, part in ((0, "kafka_offset < 1100"), (1, "kafka_offset >= 900"), (1, "kafka_offset >= 900")):
+        handle(messages.filter(part), batch)
+    assert ES.archive_rows(spark, paths).count() == 2000
+    assert rows_of(ES.rollup_totals(spark, paths, EV.rollup(messages.limit(0)))) == rows_of(EV.rollup(messages))
+    assert len(spark.read.parquet(paths.archive).inputFiles()) < 40
+
+
+def test_a_batch_takes_all_landed_files(spark, events_root):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i, piece in enumerate(land(pq.read_table(os.path.join(events_root, "event_messages.parquet")), 20, landing)):
+        write_piece(piece, landing, i)
+    paths = ES.EventJobPaths.under(new_run_dir(spark, "test_event_files"))
+    query = ES.start_event_job(table_stream(spark, landing, "event_messages", files="*.parquet"), paths, available_now=True)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) < 5
+    assert rows_of(ES.archive_rows(spark, paths)) == rows_of(events.event_enrich(spark, events_root))
