@@ -27,28 +27,33 @@ def _smaller_than_next(values: np.ndarray) -> np.ndarray:
     return step[np.minimum.accumulate(decides[::-1])[::-1]] > 0
 
 
-def _induce(values: list[int], small: list[bool], counts: np.ndarray, leftmost: list[int]) -> list[int]:
-    """Order all suffixes, given the leftmost-smaller ones in order, in two passes over the buckets."""
+def _induce(text: list[int], larger: list[int], smaller: list[int], counts: np.ndarray, leftmost: list[int]) -> list[int]:
+    """Order all suffixes, given the leftmost-smaller ones in order, in two passes over the buckets.
+
+    ``larger`` holds for each position the value in front of it if the suffix
+    there is larger than this one, else -1; ``smaller`` likewise. Both have a last
+    -1 for places that are still empty.
+    """
     ends = np.cumsum(counts)
-    order = [-1] * len(values)
+    order = [len(text)] * len(text)
     tail = ends.tolist()
     for j in reversed(leftmost):
-        tail[values[j]] -= 1
-        order[tail[values[j]]] = j
+        c = text[j]
+        tail[c] -= 1
+        order[tail[c]] = j
     head = (ends - counts).tolist()
-    for i in range(len(order)):
-        j = order[i] - 1
-        if j >= 0 and not small[j]:
-            c = values[j]
-            order[head[c]] = j
-            head[c] += 1
+    for j in order:  # meets what it puts further on
+        c = larger[j]
+        if c >= 0:
+            at = head[c]
+            order[at] = j - 1
+            head[c] = at + 1
     tail = ends.tolist()
-    for i in range(len(order) - 1, -1, -1):
-        j = order[i] - 1
-        if j >= 0 and small[j]:
-            c = values[j]
-            tail[c] -= 1
-            order[tail[c]] = j
+    for j in reversed(order):
+        c = smaller[j]
+        if c >= 0:
+            at = tail[c] = tail[c] - 1
+            order[at] = j - 1
     return order
 
 
@@ -65,9 +70,11 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
         return np.arange(n)[::-1]
     small = _smaller_than_next(values)
     leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
-    text, types, counts = values.tolist(), small.tolist(), np.bincount(values)
+    text, counts = values.tolist(), np.bincount(values)
+    larger = [-1, *np.where(small[:-1], -1, values[:-1]).tolist(), -1]
+    smaller = [-1, *np.where(small[:-1], values[:-1], -1).tolist(), -1]
     if len(leftmost) > 1:
-        order = np.array(_induce(text, types, counts, leftmost.tolist()))
+        order = np.array(_induce(text, larger, smaller, counts, leftmost.tolist()))
         is_leftmost = np.zeros(n, bool)
         is_leftmost[leftmost] = True
         found = order[is_leftmost[order]]
@@ -86,7 +93,7 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
             found = leftmost[suffix_array(reduced)]
     else:
         found = leftmost
-    return np.array(_induce(text, types, counts, found.tolist()))
+    return np.array(_induce(text, larger, smaller, counts, found.tolist()))
 
 
 def permuted_common_prefixes(values: np.ndarray, order: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
