@@ -111,8 +111,9 @@ def difference_scores(docs: DataFrame, target_ids: DataFrame, vocabulary: int =
     set more than the average document. A text without tokens (null or empty) scores 0.
     """
     aimed = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
+    # The target set grows with the documents, so it is never sent to every task.
     tokens = stored(
-        docs.select("doc_id", "text").join(aimed, "doc_id", "left")
+        docs.select("doc_id", "text").join(aimed.hint("merge"), "doc_id", "left")
         .select("doc_id", F.coalesce("target", F.lit(False)).alias("target"), encoded_fast("text").alias("token_ids")), "tokens"
     )
     summed = (
