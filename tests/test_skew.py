@@ -53,7 +53,7 @@ def test_hot_key_upsert_pre_aggregates(spark, capsys):
     current = current_reviews(rows)
     hot = current.filter("product_id = 'hot'").collect()
     assert len(hot) == 1 and hot[0]["review_date"] == "9999"  # greatest review_date as text
-    assert "partial_max_by" in plan_of(current, capsys)
+    assert "partial_max(" in plan_of(current, capsys)
 
 
 def test_hot_customer_ranking_is_cut_before_the_shuffle(spark, capsys):
