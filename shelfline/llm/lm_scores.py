@@ -6,8 +6,9 @@ scaled to the size of the first, so that smoothing treats both alike. A document
 score is the mean difference of the two models' losses per token. Its own tokens
 are left out of the counts that judge it.
 
-Counts cover every token of every document. Pairs of tokens are counted under a
-hash of ``PAIRS`` values, which bounds the size of the models, whatever the input.
+Counts are exact and cover every token of every document. The table of token pairs
+grows with the documents, so no process holds it: documents are scored in chunks,
+and each chunk gets the counts of the pairs that occur in it.
 """
 
 from __future__ import annotations
@@ -17,44 +18,63 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .packing import encoded_fast
 from .tables import stored
 
-PAIRS = 1 << 20
+#: Tokens of a chunk of documents; only a longer document makes a larger one.
+CHUNK = 1 << 21
 #: Tokens that the single-token probability counts for after each token.
 SMOOTHING = 50.0
 
 
-def _pair(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    mixed = (before.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(44)).astype(np.int64)
-
-
-def places(ids: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Where each token's pair, the token itself and the token before it are counted (3 x tokens).
+def pairs(ids: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Each token with the one before it, as ``before << 32 | token``.
 
     The first token follows the number after the last of the vocabulary.
     """
     after = ids.astype(np.int64)
-    before = np.concatenate([[vocabulary], after[:-1]])[: len(after)]
-    return np.stack([_pair(before, after), PAIRS + after, PAIRS + vocabulary + before])
+    return np.concatenate([[vocabulary], after[:-1]])[: len(after)] << 32 | after
+
+
+def _chunk(tokens: Column) -> Column:
+    """Numbers the chunks that rows with so many tokens form, in the order of the rows."""
+    @F.arrow_udf("bigint")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first, passed = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = passed + np.cumsum(batch.to_numpy(zero_copy_only=False), dtype=np.int64)
+            passed = int(ends[-1]) if len(ends) else passed
+            yield pa.array(first + ends // CHUNK, pa.int64())
+
+    return number(tokens)
 
 
 def _count(vocabulary: int):
-    """Sums the counts of all documents that a task reads."""
+    """Counts the pairs of each chunk; a chunk that several tasks read gets rows from each."""
+    def counted(chunk: int, held: list[np.ndarray], aimed: list[bool]) -> Iterator[pa.RecordBatch]:
+        found, at = np.unique(np.concatenate(held), return_inverse=True)
+        general = np.bincount(at, minlength=len(found))
+        target = np.bincount(at, np.repeat(aimed, list(map(len, held))), len(found)).astype(np.int64)
+        for rows in np.array_split(np.arange(len(found)), len(found) // 100_000 + 1):
+            columns = [np.full(len(rows), chunk), found[rows], general[rows], target[rows]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["chunk", "pair", "general", "target"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, PAIRS + 2 * vocabulary + 1), np.int64)
+        last, held, aimed = 0, [], []
         for batch in batches:
-            for target, ids in zip(batch["target"].to_pylist(), batch["token_ids"]):
-                found = places(np.frombuffer(ids.as_py(), "<u4"), vocabulary).ravel()
-                for row in range(1 + target):
-                    np.add.at(counts[row], found, 1)
-        used = np.flatnonzero(counts[0])
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(c[part]) for c in counts)], ["place", "general", "target"])
+            for chunk, target, ids in zip(batch["chunk"].to_pylist(), batch["target"].to_pylist(), batch["token_ids"]):
+                if held and chunk != last:
+                    yield from counted(last, held, aimed)
+                    held, aimed = [], []
+                last = chunk
+                held.append(pairs(np.frombuffer(ids.as_py(), "<u4"), vocabulary))
+                aimed.append(target)
+        if held:
+            yield from counted(last, held, aimed)
 
     return run
 
@@ -67,40 +87,43 @@ def _own(found: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Models:
-    """Counts of both models: row 0 for all documents, row 1 for the target set."""
+    """Counts of both models: row 0 for all documents, row 1 for the target set.
 
-    counts: np.ndarray
+    ``singles`` counts each token of the vocabulary and then, behind those, each
+    token (and the start of a text) as the one before another.
+    """
+
+    singles: np.ndarray
     vocabulary: int
 
-    def losses(self, ids: np.ndarray, target: bool) -> tuple[float, float]:
-        """Mean loss per token under the general and the target model, without the document's own counts."""
-        found = places(ids, self.vocabulary)
-        own = np.stack([_own(f) for f in found])
-        totals = self.counts[:, PAIRS:PAIRS + self.vocabulary].sum(axis=1, dtype=np.float64)
+    def losses(self, ids: np.ndarray, target: bool, known: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+        """Mean loss per token under the general and the target model, without the document's own counts.
+
+        ``known`` holds pairs in ascending order, among them all of the document, and ``counts`` (2 x pairs) theirs.
+        """
+        found = pairs(ids, self.vocabulary)
+        after, before = found & 0xFFFFFFFF, self.vocabulary + (found >> 32)
+        own = np.stack([_own(f) for f in (found, after, before)])
+        at = np.searchsorted(known, found)
+        totals = self.singles[:, :self.vocabulary].sum(axis=1)
         scale = min(1.0, totals[1] / max(totals[0], 1)) or 1.0
         out = []
         for row, part in ((0, scale), (1, 1.0)):
-            mine = own if row == 0 or target else 0
-            pair, single, before = np.maximum(self.counts[row][found] - mine, 0) * part
-            total = max(totals[row] - (len(ids) if row == 0 or target else 0), 0) * part
-            alone = (single + 1) / (total + self.vocabulary)
-            likely = (np.minimum(pair, before) + SMOOTHING * alone) / (before + SMOOTHING)
-            out.append(float(-np.log(likely).mean()))
+            mine = row == 0 or target
+            pair, single, context = (np.stack([counts[row][at], self.singles[row][after], self.singles[row][before]]) - own * mine) * part
+            alone = (single + 1) / ((totals[row] - len(ids) * mine) * part + self.vocabulary)
+            out.append(float(-np.log((pair + SMOOTHING * alone) / (context + SMOOTHING)).mean()))
         return out[0], out[1]
 
-    def score(self, ids: str = "token_ids", target: str = "target") -> Column:
-        """Struct of ``n_tokens``, ``general_loss`` and ``target_loss``; losses are null without tokens."""
-        @F.arrow_udf("struct<n_tokens:bigint,general_loss:double,target_loss:double>")
-        def score(packed: pa.Array, targets: pa.Array) -> pa.Array:
-            texts = [np.frombuffer(p.as_py(), "<u4") for p in packed]
-            losses = [self.losses(i, t) if len(i) else (None, None) for i, t in zip(texts, targets.to_pylist())]
-            general, aimed = zip(*losses) if losses else ([], [])
-            return pa.StructArray.from_arrays(
-                [pa.array(list(map(len, texts)), pa.int64()), pa.array(general, pa.float64()), pa.array(aimed, pa.float64())],
-                ["n_tokens", "general_loss", "target_loss"],
-            )
-
-        return score(ids, target)
+    def score(self, docs: pa.Table, counted: pa.Table) -> pa.Table:
+        """``doc_id``, ``n_tokens`` and both losses of a chunk's documents; losses are null without tokens."""
+        known, general, target = (counted[c].to_numpy() for c in ("pair", "general", "target"))
+        order = np.argsort(known)
+        known, counts = known[order], np.stack([general, target])[:, order]
+        texts = [np.frombuffer(ids.as_py(), "<u4") for ids in docs["token_ids"]]
+        losses = [self.losses(i, t, known, counts) if len(i) else (None, None) for i, t in zip(texts, docs["target"].to_pylist())]
+        columns = [pa.array(c, pa.float64()) for c in zip(*losses)] or [pa.array([], pa.float64())] * 2
+        return pa.table([docs["doc_id"], pa.array(list(map(len, texts)), pa.int64()), *columns], ["doc_id", "n_tokens", "general_loss", "target_loss"])
 
 
 def difference_scores(docs: DataFrame, target_ids: DataFrame, vocabulary: int = 50_257) -> DataFrame:
@@ -112,16 +135,28 @@ def difference_scores(docs: DataFrame, target_ids: DataFrame, vocabulary: int =
     """
     aimed = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
     # The target set grows with the documents, so it is never sent to every task.
-    tokens = stored(
+    encoded = (
         docs.select("doc_id", "text").join(aimed.hint("merge"), "doc_id", "left")
-        .select("doc_id", F.coalesce("target", F.lit(False)).alias("target"), encoded_fast("text").alias("token_ids")), "tokens"
+        .select("doc_id", F.coalesce("target", F.lit(False)).alias("target"), encoded_fast("text").alias("token_ids"))
+    )
+    tokens = stored(encoded.withColumn("chunk", _chunk((F.length("token_ids") / 4).cast("long"))), "tokens")
+    counted = stored(
+        tokens.select("chunk", "target", "token_ids").mapInArrow(_count(vocabulary), "chunk long, pair long, general long, target long"), "pairs"
     )
+    places = F.array(F.col("pair").bitwiseAND(0xFFFFFFFF), vocabulary + F.shiftright("pair", 32))
     summed = (
-        tokens.select("target", "token_ids").mapInArrow(_count(vocabulary), "place int, general bigint, target bigint")
+        counted.select(F.explode(places).alias("place"), "general", "target")
         .groupBy("place").agg(F.sum("general").alias("general"), F.sum("target").alias("target")).toArrow()
     )
-    counts = np.zeros((2, PAIRS + 2 * vocabulary + 1), np.float32)
+    singles = np.zeros((2, 2 * vocabulary + 1), np.int64)
     for row, name in enumerate(("general", "target")):
-        counts[row][summed["place"].to_numpy()] = summed[name].to_numpy()
-    scored = tokens.select("doc_id", Models(counts, vocabulary).score().alias("s")).select("doc_id", "s.*")
+        singles[row][summed["place"].to_numpy()] = summed[name].to_numpy()
+
+    everywhere = Window.partitionBy("pair")
+    totals = counted.select("chunk", "pair", *(F.sum(c).over(everywhere).alias(c) for c in ("general", "target")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    model = Models(singles, vocabulary)
+    scored = tokens.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        lambda texts, known: model.score(texts, known), f"doc_id {kind}, n_tokens long, general_loss double, target_loss double"
+    )
     return scored.withColumn("score", F.coalesce(F.col("general_loss") - F.col("target_loss"), F.lit(0.0)))
