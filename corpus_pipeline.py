@@ -27,8 +27,9 @@ MIN_LANGUAGE_SCORE = 0.3
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no known language; a missing ``lang`` is filled in."""
-    found = docs.select(F.struct("*").alias("row"), language.train(docs).predict("text").alias("found"))
-    known = found.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
+    model = language.train(docs)
+    found = docs.select(F.struct("*").alias("row"), model.predict("text").alias("found"), model.is_familiar("text").alias("familiar"))
+    known = found.where(F.col("familiar") & (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
     return known.select(filled.alias("row")).select("row.*")
 

@@ -6,6 +6,11 @@ characters long, that occur in both. Some training texts serve as landmarks
 language against the rest. Since the kernel is a product of presence vectors,
 landmarks and regression weights fold into one matrix, and whole batches of
 texts are scored by a single matrix product.
+
+The regression only tells the learned languages apart. Whether a text is in any
+of them shows in how many of a language's training texts its n-grams occur. Half
+of those texts are counted, and the other half, cut to many lengths, shows how
+common the n-grams of a text with as many different ones have to be.
 """
 
 from __future__ import annotations
@@ -25,6 +30,12 @@ TEXTS, LANDMARKS = 600, 60
 #: Texts scored by one matrix product.
 BLOCK = 64
 UNKNOWN = "und"
+#: Lengths in characters at which likeness is learned, and most characters read for each.
+LENGTHS, LENGTH_CHARS = [1 << k for k in range(3, 18)], 1 << 20
+#: Standard deviations below the mean likeness at which a text is in no learned language.
+DEVIATIONS = 5.0
+#: Fewest held-out texts that the deviation at a length is taken from.
+MIN_CUTS = 8
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -47,10 +58,37 @@ def presence(texts: list[str]) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages and the matrix that maps presence bits to their scores."""
+    """Languages and the matrix that maps presence bits to their scores.
+
+    ``profiles`` has the share of each language's texts that set a bit, and ``least``
+    two rows for each language: sizes as in ``likeness``, and the least likeness there.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    profiles: np.ndarray
+    least: np.ndarray
+
+    def familiar(self, texts: list[str | None]) -> np.ndarray:
+        """Whether each text is as like a learned language as texts of its size are; never without letters."""
+        out = np.zeros(len(texts), bool)
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
+        for at in range(0, len(known) if self.languages else 0, BLOCK):
+            block = known[at:at + BLOCK]
+            sizes, found = likeness([texts[i] for i in block], self.profiles)
+            out[block] = (found >= np.column_stack([np.interp(sizes, *points) for points in self.least])).any(axis=1)
+        return out
+
+    def is_familiar(self, text: Column | str) -> Column:
+        """``familiar`` for a text column."""
+        model = self
+
+        @F.arrow_udf("boolean")
+        def familiar(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield pa.array(model.familiar(batch.to_pylist()), pa.bool_())
+
+        return familiar(F.col(text) if isinstance(text, str) else text)
 
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text; null or letterless texts are ``und`` with score 0."""
@@ -77,13 +115,40 @@ class LanguageModel:
         return predict(F.col(text) if isinstance(text, str) else text)
 
 
+def likeness(texts: list[str], profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Size of each text (binary logarithm of its bits) and the mean of each profile over its bits."""
+    found = presence(texts)
+    one = found.max(axis=1)
+    return -2 * np.log2(one), found @ profiles * one[:, None]
+
+
+def profile(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A language's column of ``LanguageModel.profiles`` and its rows of ``least``.
+
+    Held-out texts that are too short for a length are continued with the next ones.
+    Texts with more bits than were seen need less likeness.
+    """
+    counted, rest = texts[::2], texts[1::2]
+    share = sum((presence(counted[i:i + BLOCK]) > 0).sum(axis=0) for i in range(0, len(counted), BLOCK)) / len(counted)
+    share = share.astype(np.float32)[:, None]
+    joined, starts = " ".join(rest), np.cumsum([0, *(len(t) + 1 for t in rest)])[:-1]
+    points = [(0.0, 0.0)]
+    for length in LENGTHS:
+        cut = [joined[a:a + length] for a in starts[: LENGTH_CHARS // length] if a + length <= len(joined)]
+        if len(cut) >= MIN_CUTS:
+            sizes, found = map(np.concatenate, zip(*(likeness(cut[i:i + BLOCK], share) for i in range(0, len(cut), BLOCK))))
+            points.append((max(sizes.mean(), points[-1][0]), found.mean() - DEVIATIONS * found.std()))
+    points += [(np.log2(BITS), 0.0)] * (len(LENGTHS) + 2 - len(points))
+    return share[:, 0], np.array(points).T
+
+
 def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression on the landmark approximation of the n-gram kernel.
 
     The first ``landmarks`` texts of each language are the landmarks.
     """
     if not texts:
-        return LanguageModel([], np.zeros((BITS, 0), np.float32))
+        return LanguageModel([], *[np.zeros((BITS, 0), np.float32)] * 2, np.zeros((0, 2, len(LENGTHS) + 2)))
     names = sorted(set(languages))
     at = np.array([names.index(x) for x in languages])
     marks = presence([texts[i] for k in range(len(names)) for i in np.flatnonzero(at == k)[:landmarks]])
@@ -96,7 +161,8 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridg
     # Every language weighs the same, however many texts it has.
     weight = (1 / np.bincount(at))[at][:, None]
     solved = np.linalg.solve(z.T @ (z * weight) + ridge * np.eye(z.shape[1]), z.T @ (target * weight))
-    return LanguageModel(names, (marks.T @ (whiten @ solved)).astype(np.float32))
+    profiles, least = zip(*(profile([texts[i] for i in np.flatnonzero(at == k)]) for k in range(len(names))))
+    return LanguageModel(names, (marks.T @ (whiten @ solved)).astype(np.float32), np.column_stack(profiles), np.array(least))
 
 
 def train(docs: DataFrame, texts: int = TEXTS) -> LanguageModel:

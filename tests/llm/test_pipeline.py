@@ -38,6 +38,22 @@ def test_stages(spark, tmp_path):
     assert sorted(seen["packing"]) == list(range(84))
 
 
+def test_unlearned_languages_are_dropped(spark, tmp_path):
+    """Languages made up for the test: each has its own syllables."""
+    rng = random.Random(9)
+
+    def text(syllables: str, n: int) -> str:
+        return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 3))) for _ in range(n))
+
+    learned = {"xx": "an der ei sch ung ten", "yy": "la que os ción ar el"}
+    rows = [(text(s, rng.randint(20, 300)), lang) for lang, s in learned.items() for _ in range(100)]
+    short = [(text(s, 4), None) for s in learned.values() for _ in range(10)]
+    other = [(text(s, n), None) for s in ("ko ju vää ky lli mi", "при вет ос но ва", "f(x) i++; {0} !=b") for n in (30, 100, 1000)]
+    table = spark.createDataFrame([(i, *r, "web", len(r[0]), "", 0, 0) for i, r in enumerate(rows + short + other)], COLUMNS)
+    kept = {r.doc_id for r in corpus_pipeline.identify_languages(spark, table, str(tmp_path)).collect()}
+    assert kept == set(range(220))
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
