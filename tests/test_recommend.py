@@ -64,6 +64,15 @@ def test_top_lists_equal_scoring_every_pair(spark, sf01, model_parts):
         assert all(math.isclose(got[k], want[k], rel_tol=1e-5, abs_tol=1e-6) for k in got)
 
 
+def test_every_customer_gets_all_candidates(spark, sf01):
+    """Reviewed products don't shorten a customer's list."""
+    scored = {r[0]: r[1] for r in reviews.score_pairs(spark, sf01).groupBy("customer_id").count().collect()}
+    rated = reviews.ratings_scan(spark, sf01)
+    open_ = R.candidate_pairs(rated, reviews.reviewed_pairs(spark, sf01)).groupBy("customer_id").count().collect()
+    short = [r[0] for r in open_ if scored.get(r[0], 0) < min(20, r[1])]
+    assert len(short) == 0
+
+
 def test_recommendation_laws(spark, sf01):
     recs = reviews.product_recommendations(spark, sf01).persist()
     assert recs.columns == ["product_id", "customer_id", "prediction"]
