@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import new_run_dir
 from . import language, quality, simhash, toxicity
 from .bpe import decoded, with_token_ids
 from .lm_scores import difference_scores
 from .packing import pack, token_pieces
 from .repeats import without_repeats
 from .tables import read, stored
+from .token_files import read_token_files, write_token_files
 
 
 def _remainder(of: int) -> Column:
@@ -98,3 +100,12 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """Score every document by how much it resembles those labelled good and not toxic."""
     good = read(spark, root, "labels").where("quality = 1 and toxic = 0")
     return difference_scores(read(spark, root, "documents"), good)
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tokens of all documents to packed files and report each document as it reads back."""
+    path = new_run_dir(spark, "token_files")
+    write_token_files(read(spark, root, "documents").select("doc_id", "text"), path)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
+    )
