@@ -18,7 +18,9 @@ is also what adds the line feeds.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +29,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,6 +45,8 @@ TRAILER = struct.Struct(">QQQQ")
 FILE_TEXT = 64 << 20
 #: Words whose tokens a task remembers.
 REMEMBERED = 1 << 19
+#: Words that lower-casing and Unicode composition treat letter by letter.
+PLAIN = re.compile("[!-~\u00c0-\u00ff]*").fullmatch
 
 
 def pack_block(values: np.ndarray) -> bytes:
@@ -115,17 +121,46 @@ def default_tokenizer() -> str:
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    printable = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    others = (b for b in range(256) if b not in printable)
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins anything across white space.
+    """Encodes texts by a lower-casing byte-level BPE whose tokens mark word ends and never span white space.
 
-    Each word is encoded once and then remembered. Strings that look like special
-    tokens are ordinary text.
+    Each word is encoded once and then remembered. Words of printable Latin-1
+    letters go through tiktoken, with a zero byte for the word end, and all others
+    through the tokenizers library. Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        spec = json.loads(tokenizer)
+        end, special = spec["model"]["end_of_word_suffix"], {t["content"] for t in spec["added_tokens"]}
+        byte = _byte_characters()
+        ranks = {
+            bytes(map(byte.__getitem__, token.removesuffix(end))) + b"\0" * token.endswith(end): i
+            for token, i in spec["model"]["vocab"].items() if token not in special
+        }
+        self.parts = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.line_feed = ranks[b"\n"]
+        self.plain = tiktoken.Encoding("words", pat_str="\n|[^\0\n]+\0", mergeable_ranks=ranks, special_tokens={})
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if PLAIN(w)]
+        marked = self.parts.sub("\\g<0>\0", "\n".join(plain).lower()) + "\n"
+        ids = self.plain.encode_to_numpy(marked, disallowed_special=()).astype("<u4")
+        ends = (np.flatnonzero(ids == self.line_feed) * 4).tolist()
+        data = ids.tobytes()
+        self.known.update((w, data[a:b]) for w, a, b in zip(plain, [0, *(e + 4 for e in ends)], ends))
+        others = [w for w in words if not PLAIN(w)]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text."""
@@ -133,9 +168,7 @@ class WordEncoder:
         words = set(chain.from_iterable(split))
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(words - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(words - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

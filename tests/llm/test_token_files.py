@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +14,7 @@ from tokenizers import Tokenizer
 
 from shelfline.config import new_run_dir
 from shelfline.llm import token_files as T
+from tests.conftest import data_dir
 
 TOKENIZER = Tokenizer.from_str(T.default_tokenizer())
 TOKENIZER.encode_special_tokens = True
@@ -42,6 +46,13 @@ def test_words_encode_alike(text):
     assert np.frombuffer(ENCODER.encode([text])[0], "<u4").tolist() == expected(text)
 
 
+def test_stored_texts_encode_alike():
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), "documents.parquet"), columns=["text"])
+    texts = [t or "" for t in table["text"].to_pylist()]
+    found = ENCODER.encode(texts)
+    assert all(np.frombuffer(f, "<u4").tolist() == expected(t) for f, t in zip(found, texts))
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_documents(spark, docs, files):
     spark.conf.set("spark.sql.shuffle.partitions", str(files))
