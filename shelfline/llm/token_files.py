@@ -152,13 +152,13 @@ class WordEncoder:
         self.plain = tiktoken.Encoding("words", pat_str="\n|[^\0\n]+\0", mergeable_ranks=ranks, special_tokens={})
 
     def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if PLAIN(w)]
+        plain = list(filter(PLAIN, words))
         marked = self.parts.sub("\\g<0>\0", "\n".join(plain).lower()) + "\n"
         ids = self.plain.encode_to_numpy(marked, disallowed_special=()).astype("<u4")
         ends = (np.flatnonzero(ids == self.line_feed) * 4).tolist()
         data = ids.tobytes()
         self.known.update((w, data[a:b]) for w, a, b in zip(plain, [0, *(e + 4 for e in ends)], ends))
-        others = [w for w in words if not PLAIN(w)]
+        others = list(words.difference(plain))
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
