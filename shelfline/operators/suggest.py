@@ -49,3 +49,31 @@ def suggest(dictionary: DataFrame, text: str, count: int = 10,
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "product_id", "term", "weight", "payload",
     )
+
+
+def completions(dictionary: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` heaviest entries for every beginning of a word, overall and within each context.
+
+    One row per ``context`` (null: all entries), ``prefix`` and ``position``, with
+    the entry's columns as ``suggest`` gives them for that prefix. Only ids and
+    weights are multiplied by prefixes, and every task keeps no more than
+    ``count`` of them for a prefix before they are shuffled; terms and payloads join the rows that are left.
+    """
+    words = F.array_distinct(tokens("term"))
+    beginnings = F.transform(words, lambda w: F.transform(F.sequence(F.lit(1), F.length(w)), lambda n: F.substring(w, F.lit(1), n)))
+    typed = dictionary.select("product_id", "weight", "context", F.explode(F.array_distinct(F.flatten(beginnings))).alias("prefix"))
+    contexts = F.when(F.col("context").isNull(), F.array(F.col("context"))).otherwise(F.array(F.lit(None).cast("string"), F.col("context")))
+    each = typed.select(F.explode(contexts).alias("context"), "prefix", "product_id", "weight")
+    best = Window.partitionBy("context", "prefix").orderBy(F.col("weight").desc(), "product_id")
+    kept = each.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= count)
+    entries = dictionary.select("product_id", "term", "weight", "payload")
+    return kept.drop("weight").join(entries, "product_id").select(
+        "context", "prefix", "position", "product_id", "term", "weight", "payload"
+    )
+
+
+def complete(table: DataFrame, text: str, context: str | None = None) -> DataFrame:
+    """What the stored ``completions`` offer for one typed word, best first."""
+    typed = F.try_element_at(query_tokens(text), F.lit(1))
+    rows = table.filter(F.col("context").eqNullSafe(F.lit(context)) & (F.col("prefix") == typed))
+    return rows.orderBy("position").select("position", "product_id", "term", "weight", "payload")

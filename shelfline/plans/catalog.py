@@ -22,12 +22,20 @@ from ..sources.tables import read_table
 def load_product_lines(spark: SparkSession, root: str) -> tuple[str, str]:
     """Parse the update files under ``root``; publish typed rows and a quarantine table.
 
+    Returns their version folders.
+    """
+    return publish_classified(spark, product_csv.classify_lines(read_table(spark, root, "product_lines")))
+
+
+def publish_classified(spark: SparkSession, classified: DataFrame) -> tuple[str, str]:
+    """Publish the typed rows and the quarantine of classified lines.
+
     Every line is classified once into a staging folder partitioned by
     status; the typed rows and the quarantined lines are then published as
     two tables from its pruned partitions. Returns their version folders.
     """
     staging = new_run_dir(spark, "product_update_staging")
-    product_csv.write_classified(product_csv.classify_lines(read_table(spark, root, "product_lines")), staging)
+    product_csv.write_classified(classified, staging)
     staged = spark.read.parquet(staging)
     key = ["file_name", "line_no"]
     parsed = publish_table(

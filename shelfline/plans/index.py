@@ -83,6 +83,13 @@ def suggest_multiword(spark: SparkSession, root: str) -> DataFrame:
     return SG.suggest(dictionary(spark, root), "light de", 10)
 
 
+def autocomplete_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store the ten heaviest names for every word beginning that a shopper can type, overall and per department."""
+    table = SG.completions(suggest_dictionary_build(spark, root))
+    version = publish_table(table, table_root(spark, "autocomplete"), sort_by=["context", "prefix", "position"])
+    return spark.read.parquet(version)
+
+
 # Expected results as DuckDB SQL, over views named like the tables.
 def _tokens_sql(col: str) -> str:
     from .search import _tokens_sql as t
@@ -119,3 +126,14 @@ WHERE position <= 10
 SUGGEST_NAMES_SQL = _suggest_sql("lig", [])
 SUGGEST_IN_DEPARTMENT_SQL = _suggest_sql("dema", [], "ending")
 SUGGEST_MULTIWORD_SQL = _suggest_sql("de", ["light"])
+AUTOCOMPLETE_SQL = f"""
+WITH words AS (SELECT DISTINCT d.*, unnest({_tokens_sql('term')}) AS word FROM ({DICTIONARY_SQL}) d),
+typed AS (SELECT DISTINCT product_id, term, weight, payload, context, word[:n] AS prefix
+          FROM words, LATERAL unnest(range(1, length(word) + 1)) r(n)),
+scoped AS (SELECT * FROM typed WHERE context IS NOT NULL
+           UNION ALL SELECT product_id, term, weight, payload, NULL, prefix FROM typed)
+SELECT * FROM (
+  SELECT context, prefix, row_number() OVER (PARTITION BY context, prefix ORDER BY weight DESC, product_id)::INTEGER AS position,
+         product_id, term, weight, payload FROM scoped) t
+WHERE position <= 10
+"""

@@ -36,14 +36,18 @@ def stock_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ST.rejected_stock(read_table(spark, root, "stock_levels"))
 
 
-def stock_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Current stock as headerless ``product_id,location,quantity`` lines."""
-    stock = current_stock(spark, root)
-    lines = stock.select(
+def stock_csv_lines(stock: DataFrame) -> DataFrame:
+    """Each stock row with its headerless CSV line."""
+    return stock.select(
         "product_id",
         "location",
         F.concat_ws(",", "product_id", "location", F.col("quantity").cast("string")).alias("line"),
     )
+
+
+def stock_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Current stock as headerless ``product_id,location,quantity`` lines."""
+    lines = stock_csv_lines(current_stock(spark, root))
     lines.select("line").write.text(new_run_dir(spark, "stock_csv_export"))
     return lines
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import csvtext as C
+from .records import assemble_records
 
 N_FIELDS = len(schemas.PRODUCT_COLUMNS)
 _INT_COLS = {"rating_count"}
@@ -74,6 +75,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return texts.select("file_name", "line_no", "line", status.alias("status"), *values)
 
 
+def product_records(lines: DataFrame) -> DataFrame:
+    """Numbered lines of product files as records, which span several lines where a quoted field does."""
+    starts = F.col("line").rlike('^"?' + C.UUID_V1.removeprefix("^").removesuffix(r"\z") + '"?,')
+    return assemble_records(lines, starts, lambda records: classify_lines(records).filter(F.col("status") == "valid"))
+
+
 def parsed_products(classified: DataFrame) -> DataFrame:
     """Valid lines as typed product rows with their file name and line number.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..config import ensure_checkpoint_dir
+from ..functions import csvtext as C
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -52,6 +53,25 @@ def read_stock_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(path)
 
 
+def read_stock_records(spark: SparkSession, path: str) -> DataFrame:
+    """Stock files with each record as it stands and its place: ``file_name``, ``block``, ``row``.
+
+    Places ascend in a file but have gaps, so no pass over the lines is needed to
+    number them. A field that does not parse is null, as are all if their number is wrong.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("record"),
+    )
+    body = C.drop_trailing_cr(F.col("record"))
+    raw = F.when(body.rlike(C.csv_line_pattern(3)), C.split_fields(body))
+    field = lambda i: C.decode_field(F.get(F.col("raw"), i))
+    return lines.filter(~C.is_blank(body)).withColumn("raw", raw).select(
+        "file_name", "block", "row", "record", field(0).alias("product_id"), field(1).alias("location"),
+        F.when(field(2).rlike(C.INTEGER_TEXT), field(2)).try_cast("int").alias("quantity"),
+    )
+
+
 def read_product_update_files(spark: SparkSession, path: str) -> DataFrame:
     """Product update files as the ``product_lines`` table: one numbered row per line."""
     return read_numbered_lines(spark, path).select(*[f.name for f in schemas.PRODUCT_LINES.fields])

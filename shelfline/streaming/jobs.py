@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..config import new_run_dir
+from ..config import new_run_dir, table_root
 from ..operators import index as IX
+from ..sources.sinks import publish_table
 from ..sources.tables import read_rollup_store, read_table
 from . import catalog as CS
 from . import events as ES
+from . import recent_views as RV
 from . import running_counts as RC
 from .sources import table_stream
 
@@ -50,3 +52,12 @@ def search_index_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     base = read_table(spark, root, "product")
     _, postings = CS.publish_current(spark, base, IX.build_postings(base), paths)
     return spark.read.parquet(postings)
+
+
+def recent_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the product views into every shopper's list of recently viewed products; return the stored lists."""
+    paths = RV.RecentViewPaths.under(new_run_dir(spark, "recent_views"))
+    RV.start_recent_views(table_stream(spark, root, "event_messages"), paths, available_now=True).awaitTermination()
+    found, _ = RV.merged_views(spark, paths)
+    lists = RV.updated_lists(read_table(spark, root, "shoppers"), found)
+    return spark.read.parquet(publish_table(lists, table_root(spark, "recent_views"), sort_by=["customer_id"]))

@@ -23,6 +23,7 @@ ORACLES = {
     index.suggest_names: index.SUGGEST_NAMES_SQL,
     index.suggest_names_in_department: index.SUGGEST_IN_DEPARTMENT_SQL,
     index.suggest_multiword: index.SUGGEST_MULTIWORD_SQL,
+    index.autocomplete_table: index.AUTOCOMPLETE_SQL,
 }
 
 
@@ -111,3 +112,23 @@ def test_command_line_runs_a_job(spark, sf01, tmp_path):
     out = str(tmp_path / "exact")
     assert cli.main(["search_exact_filter", sf01, "--out", out]) == 0
     assert rows_of(spark.read.parquet(out)) == sql_rows(sf01, search.EXACT_FILTER_SQL)
+
+
+def test_stored_completions_equal_suggestions(spark, sf01):
+    from shelfline.operators import suggest as SG
+
+    table = index.autocomplete_table(spark, sf01)
+    assert rows_of(SG.complete(table, "Lig")) == rows_of(index.suggest_names(spark, sf01))
+    assert rows_of(SG.complete(table, "dema", "ending")) == rows_of(index.suggest_names_in_department(spark, sf01))
+
+
+def test_completion_rules(spark):
+    from shelfline.operators import suggest as SG
+
+    d = spark.createDataFrame([
+        ("1", "Ab abc", 5, "x", "d"), ("2", "ab", 5, None, None), ("3", "Überlight", 1, None, " d"), ("4", " -- ", 9, None, "d")],
+        "product_id string, term string, weight long, payload string, context string")
+    got = {(r["context"], r["prefix"], r["position"]): r["product_id"] for r in SG.completions(d, count=1).collect()}
+    assert got == {
+        (None, "a", 1): "1", (None, "ab", 1): "1", (None, "abc", 1): "1", ("d", "a", 1): "1", ("d", "ab", 1): "1", ("d", "abc", 1): "1",
+        **{(c, "überlight"[:n], 1): "3" for c in (None, " d") for n in range(1, 10)}}

@@ -78,3 +78,29 @@ def test_shared_hot_email_counts_before_joining(spark, capsys):
     assert shared.filter("email = 'hot@example.com'").select("accounts").distinct().first()[0] == 3000
     assert shared.filter("email <> 'hot@example.com'").count() == 0
     assert "partial_count" in plan_of(shared, capsys)
+
+
+def test_common_prefix_is_cut_before_the_shuffle(spark, capsys):
+    from shelfline.operators import suggest as SG
+
+    entries = spark.range(9000).select(
+        F.col("id").cast("string").alias("product_id"), F.concat(F.lit("l"), F.col("id").cast("string")).alias("term"), F.col("id").alias("weight"),
+        F.lit(None).cast("string").alias("payload"), F.lit("all").alias("context"),
+    )
+    table = SG.completions(entries)
+    assert [r["product_id"] for r in SG.complete(table, "L").collect()] == [str(8999 - i) for i in range(10)]
+    plan = plan_of(table, capsys)
+    # The inner cut lies below the exchange by prefix.
+    assert plan.index("Final") < plan.index("hashpartitioning(context") < plan.index("Partial")
+
+
+def test_busy_shopper_is_cut_before_the_shuffle(spark, capsys):
+    from shelfline.streaming.recent_views import last_viewed
+
+    seen = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("customer_id"), (F.col("id") % 999).cast("string").alias("product_id"),
+        (F.lit(dt.datetime(2025, 1, 1)) + F.make_dt_interval(secs=F.col("id").cast("decimal(10,0)"))).cast("timestamp_ntz").alias("viewed_at"))
+    found = last_viewed(seen)
+    assert sorted(int(r.product_id) for r in found.filter("customer_id = 'hot'").collect()) == sorted((29997 - 3 * i) % 999 for i in range(10))
+    plan = plan_of(found, capsys)
+    assert "partial_max" in plan and "Partial" in plan[plan.index("hashpartitioning(customer_id"):]
