@@ -13,7 +13,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -75,10 +75,15 @@ def publish_table(
     return version
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """The dataset at ``path``, or None when nothing has been written there yet."""
+def read_if_exists(
+    spark: SparkSession, path: str, fmt: str = "parquet", reader: DataFrameReader | None = None
+) -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing has been written there yet.
+
+    ``reader`` may carry a schema and options.
+    """
     try:
-        return spark.read.format(fmt).load(path)
+        return (reader or spark.read).format(fmt).load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

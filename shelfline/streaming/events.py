@@ -3,9 +3,9 @@
 Every trigger (10 seconds by default) a micro-batch of landed messages is:
 
 1. reduced to distinct messages and enriched into archive rows;
-2. anti-joined with the archive's messages in its range of offsets (files hold
-   offset ranges, so most are skipped; key columns only), and the missing rows
-   are appended;
+2. anti-joined with the archive's messages of its days (a redelivered copy has
+   the time of the first, so no other folder is listed or read; key columns
+   only), and the missing rows are appended by year, month and day;
 3. counted once at all six grains, from the messages that no earlier batch
    archived, and appended as that batch's rollup delta.
 
@@ -45,24 +45,39 @@ class EventJobPaths:
         return cls(f"{base}/archive", f"{base}/rollup_deltas", f"{base}/rollup", f"{base}/_checkpoint")
 
 
+DAY = ["year", "month", "day"]
+ARCHIVED = "kafka_offset long, topic string, kafka_partition int, batch_id long, year int, month int, day int"
+
+
+def archived_days(spark: SparkSession, archive_path: str, days: DataFrame) -> DataFrame | None:
+    """Keys of the archived messages of some days; None if there are none.
+
+    The days' folders are named in one path pattern, so that neither the rest of
+    the archive is listed nor a long filter planned. A batch has few days; only
+    these are brought to the driver.
+    """
+    folders = sorted("/".join(f"{c}={row[c]}" for c in DAY) for row in days.select(*DAY).distinct().collect())
+    if not folders:
+        return None
+    reader = spark.read.schema(ARCHIVED).option("basePath", archive_path)
+    return read_if_exists(spark, f"{archive_path}/{{{','.join(folders)}}}", reader=reader)
+
+
 def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
     """Append the batch's not yet archived messages; return the messages no earlier batch archived.
 
-    ``msgs`` holds the batch's distinct messages. A redelivered copy has the
-    offset of its first delivery, so only that range of the archive is looked
-    up, whatever times the messages carry. Rows are written by ranges of the
-    message key: the number of files follows the size of the batch.
+    ``msgs`` holds the batch's distinct messages. Rows are written by ranges of
+    day and message key: a batch gives each of its days one file, or more if
+    the day needs several tasks.
     """
-    spark = msgs.sparkSession
-    archived = read_if_exists(spark, archive_path)
-    offsets = msgs.agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")).first()
+    known = archived_days(msgs.sparkSession, archive_path, EV.enrich(msgs))
     to_write, fresh = msgs, msgs
-    if archived is not None and offsets["low"] is not None:
-        known = archived.filter(F.col("kafka_offset").between(offsets["low"], offsets["high"])).select(*schemas.MESSAGE_KEY, "batch_id")
-        to_write = msgs.join(known, schemas.MESSAGE_KEY, "left_anti")
-        fresh = msgs.join(known.filter(F.col("batch_id") < batch_id), schemas.MESSAGE_KEY, "left_anti")
+    if known is not None:
+        to_write = msgs.join(known.select(*schemas.MESSAGE_KEY), schemas.MESSAGE_KEY, "left_anti")
+        fresh = msgs.join(known.filter(F.col("batch_id") < batch_id).select(*schemas.MESSAGE_KEY), schemas.MESSAGE_KEY, "left_anti")
     rows = EV.enrich(to_write).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    rows.repartitionByRange(*schemas.MESSAGE_KEY).sortWithinPartitions(*schemas.MESSAGE_KEY).write.mode("append").parquet(archive_path)
+    order = [*DAY, *schemas.MESSAGE_KEY]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy(*DAY).parquet(archive_path)
     return fresh
 
 

@@ -129,7 +129,7 @@ def test_table_stream_reads_single_file_and_folder_tables(spark, events_root):
 
 
 def test_batches_may_span_years(spark):
-    """Messages of 1,000 days arrive in two batches, with a replay; the archive's files follow its size."""
+    """Messages of 1,000 days arrive in two batches, with a replay; a batch gives a day one file, or two where tasks meet."""
     import datetime as dt
     from pyspark.sql import functions as F
     from shelfline import schemas
@@ -145,7 +145,27 @@ def test_batches_may_span_years(spark):
         handle(messages.filter(part), batch)
     assert ES.archive_rows(spark, paths).count() == 2000
     assert rows_of(ES.rollup_totals(spark, paths, EV.rollup(messages.limit(0)))) == rows_of(EV.rollup(messages))
-    assert len(spark.read.parquet(paths.archive).inputFiles()) < 40
+    files = spark.read.parquet(paths.archive).select("year", "month", "day", "batch_id", F.input_file_name().alias("file"))
+    assert files.groupBy("year", "month", "day", "batch_id").agg(F.countDistinct("file").alias("n")).filter("n > 2").isEmpty()
+
+
+def test_redelivery_reads_only_the_days_of_its_batch(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from shelfline import schemas
+    from shelfline.operators import events as EV
+
+    rows = [("events", 0, i, None, "{}", dt.datetime(2025, 12, 1) + dt.timedelta(days=i)) for i in range(60)]
+    messages = spark.createDataFrame(rows, schemas.EVENT_MESSAGES)
+    paths = ES.EventJobPaths.under(new_run_dir(spark, "test_event_days"))
+    assert ES.archived_days(spark, paths.archive, EV.enrich(messages)) is None
+    ES.process_batch(paths)(messages, 0)
+    again = messages.filter(F.col("kafka_offset").isin(3, 40))
+    known = ES.archived_days(spark, paths.archive, EV.enrich(again))
+    assert len(known.inputFiles()) == 2 and known.count() == 2
+    ES.process_batch(paths)(again, 1)
+    assert ES.archive_rows(spark, paths).count() == 60
+    assert ES.archived_days(spark, paths.archive, EV.enrich(again.limit(0))) is None
 
 
 def test_a_batch_takes_all_landed_files(spark, events_root):
