@@ -75,13 +75,17 @@ def process_batch(paths: "CatalogStreamPaths", base: DataFrame | None = None,
 def start_catalog_stream(
     lines: DataFrame,
     paths: CatalogStreamPaths,
-    trigger_interval: str = "10 seconds",
+    trigger_interval: str = "2 seconds",
     available_now: bool = False,
     base: DataFrame | None = None,
     base_postings: DataFrame | None = None,
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start classifying streamed update lines into ``paths.lines``."""
+    """Start classifying streamed update lines into ``paths.lines``.
+
+    Products are searchable once their file's batch is written. Files are to be
+    within 10 seconds of arrival, so new ones are looked for more often than that.
+    """
     handler = process_batch(paths, base, base_postings, compact_every)
     writer = lines.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)

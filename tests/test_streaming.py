@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -177,3 +178,53 @@ def test_a_batch_takes_all_landed_files(spark, events_root):
     query.awaitTermination()
     assert len([p for p in query.recentProgress if p["numInputRows"]]) < 5
     assert rows_of(ES.archive_rows(spark, paths)) == rows_of(events.event_enrich(spark, events_root))
+
+
+def wait_for(condition, seconds):
+    """Seconds until ``condition`` holds; fails after ``seconds``."""
+    start = time.monotonic()
+    while not condition():
+        assert time.monotonic() - start < seconds
+        time.sleep(0.2)
+    return time.monotonic() - start
+
+
+def test_a_landed_file_is_searchable_within_ten_seconds(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "product_lines").limit(1)
+    pid = "{:08x}-d62a-11e7-8a11-3b7e91c04d25"
+    made_up = [(f"product_2026010{i}_001.csv", 1, f"{pid.format(i)},zyzzyva{i},,,,,,,,,,,,,") for i in (1, 2)]
+    base = read_table(spark, sf001, "product").limit(20)
+    postings = IX.build_postings(base)
+    paths = CS.CatalogStreamPaths.under(new_run_dir(spark, "test_timing"))
+    landing = str(tmp_path)
+
+    def land_file(row):
+        spark.createDataFrame([row], lines.schema).coalesce(1).write.mode("append").parquet(landing)
+
+    def found(word):
+        return not IX.products_with_token(CS.current_postings(spark, base, postings, paths), "name", word).isEmpty()
+
+    land_file(made_up[0])
+    query = CS.start_catalog_stream(table_stream(spark, landing, "product_lines", files="*.parquet"), paths)
+    try:
+        wait_for(lambda: found("zyzzyva1"), 60)  # the first batch compiles the parser
+        land_file(made_up[1])
+        wait_for(lambda: found("zyzzyva2"), 10)
+    finally:
+        query.stop()
+
+
+def test_event_job_on_a_timed_trigger(spark, events_root, tmp_path):
+    pieces = land(pq.read_table(os.path.join(events_root, "event_messages.parquet")), 2, str(tmp_path))
+    paths = ES.EventJobPaths.under(new_run_dir(spark, "test_timed_events"))
+    write_piece(pieces[0], str(tmp_path), 0)
+    query = ES.start_event_job(table_stream(spark, str(tmp_path), "event_messages", files="*.parquet"), paths, trigger_interval="1 second")
+    try:
+        wait_for(lambda: query.lastProgress and query.lastProgress["batchId"] >= 0, 60)
+        write_piece(pieces[1], str(tmp_path), 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(ES.archive_rows(spark, paths)) == rows_of(events.event_enrich(spark, events_root))
+    initial = read_rollup_store(spark, events_root)
+    assert rows_of(ES.rollup_totals(spark, paths, initial)) == rows_of(events.merged_rollups(spark, events_root))
