@@ -148,6 +148,13 @@ def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy(*schemas.ROLLUP_KEY).agg(F.sum("rollup_value").cast("long").alias("rollup_value"))
 
 
+def rollup_part() -> Column:
+    """The part of the stored totals a row belongs to: its grain and the month of its label, as ``day-2025-12``."""
+    date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rollup_time").try_cast("long") / F.lit(TG.DAY_MS)).cast("int"))
+    month = F.format_string("%04d-%02d", F.year(date), F.month(date))
+    return F.concat_ws("-", F.regexp_replace("rollup_type", "[^A-Za-z0-9]", ""), F.when(date.isNotNull(), month).otherwise("other"))
+
+
 def rollup_key_filter(grain: str, label: str, group: str | None = None, sub_group: str | None = None) -> Column:
     cond = (F.col("rollup_type") == grain) & (F.col("rollup_time") == label)
     if group is not None:

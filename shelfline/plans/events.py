@@ -8,11 +8,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .. import schemas
-from ..config import table_root
+from ..config import new_run_dir
 from ..functions import timegrain as TG
 from ..operators import events as EV
-from ..sources.sinks import publish_table
+from ..sources.rollups import add_counts, read_totals
 from ..sources.tables import read_rollup_store, read_table
 
 ARCHIVE_SECOND = dt.datetime(2025, 12, 31, 23, 59, 59)
@@ -83,12 +82,11 @@ def merged_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Add the messages' counts to the stored totals and publish the merged table."""
-    version = publish_table(
-        merged_rollups(spark, root), table_root(spark, "rollup"),
-        sort_by=schemas.ROLLUP_KEY, partition_by=["rollup_type"], global_sort=False,
-    )
-    return spark.read.parquet(version).select(*schemas.ROLLUP_COLUMNS)
+    """Publish the stored totals and add the messages' counts to them, rewriting only the months these fall in."""
+    table = new_run_dir(spark, "rollup")
+    add_counts(read_rollup_store(spark, root), table)
+    add_counts(EV.rollup(messages(spark, root), TG.GRAINS), table)
+    return read_totals(spark, table)
 
 
 def merged_bucket(spark: SparkSession, root: str, grain: str, label: str,

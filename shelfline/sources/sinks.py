@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 LOG_DIR = "_versions"
@@ -64,15 +65,52 @@ def publish_table(
     ``through_batch`` records the last stream batch a snapshot includes.
     Returns the new version's folder.
     """
-    spark = df.sparkSession
-    stamp = int(time.time() * 1000)
-    version = f"{table_root.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(table_root)
     write_table(df, version, sort_by=sort_by, partition_by=partition_by, global_sort=global_sort)
+    _record(df.sparkSession, table_root, version, through_batch)
+    return version
+
+
+def _new_version(table_root: str) -> str:
+    return f"{table_root.rstrip('/')}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
+def _record(spark: SparkSession, table_root: str, version: str, through_batch: int) -> None:
     record = spark.createDataFrame(
-        [(version, stamp, through_batch)], "path string, published_ms long, through_batch long"
+        [(version, int(time.time() * 1000), through_batch)], "path string, published_ms long, through_batch long"
     )
     record.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/{LOG_DIR}")
-    return version
+
+
+def current_parts(spark: SparkSession, table_root: str) -> dict[str, str]:
+    """The parts of a table that is published in parts, each with its folder; none if it is not published."""
+    version = current_version(spark, table_root)
+    return dict(spark.read.parquet(f"{version}/parts").collect()) if version else {}
+
+
+def publish_parts(df: DataFrame, table_root: str, part: Column, sort_by: Sequence[str], through_batch: int = -1) -> None:
+    """Publish a version in which the parts that ``df`` has rows of are replaced by them.
+
+    The other parts keep their files, so the cost follows the change and not the
+    table. ``part`` names each row's part in letters, digits and hyphens; a table
+    has few enough parts that one small list names their folders. Earlier
+    versions stay readable.
+    """
+    spark, version = df.sparkSession, _new_version(table_root)
+    write_table(df.withColumn("part", part), f"{version}/rows", sort_by=["part", *sort_by], partition_by=["part"])
+    folders = current_parts(spark, table_root)
+    written = read_if_exists(spark, f"{version}/rows")  # None if there were no rows
+    names = [row["part"] for row in written.select("part").distinct().collect()] if written is not None else []
+    folders |= {name: f"{version}/rows/part={name}" for name in names}
+    spark.createDataFrame(list(folders.items()), "part string, folder string").coalesce(1).write.parquet(f"{version}/parts")
+    _record(spark, table_root, version, through_batch)
+
+
+def read_parts(spark: SparkSession, table_root: str, schema: StructType, only: Iterable[str] | None = None) -> DataFrame:
+    """The current rows of a table published in parts, or of ``only`` some parts."""
+    folders = current_parts(spark, table_root)
+    wanted = [folder for part, folder in folders.items() if only is None or part in set(only)]
+    return spark.read.schema(schema).parquet(*wanted) if wanted else spark.createDataFrame([], schema)
 
 
 def read_if_exists(

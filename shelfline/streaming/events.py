@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schemas
 from ..functions import timegrain as TG
 from ..operators import events as EV
-from ..sources.sinks import current_record, publish_table, read_if_exists
+from ..sources.rollups import add_counts, read_totals
+from ..sources.sinks import current_record, read_if_exists
 
 
 @dataclass(frozen=True)
@@ -137,45 +138,37 @@ def archive_rows(spark: SparkSession, paths: EventJobPaths) -> DataFrame:
     return archived.select(*schemas.ARCHIVE_COLUMNS)
 
 
-def rollup_totals(spark: SparkSession, paths: EventJobPaths, initial: DataFrame) -> DataFrame:
-    """Current totals: the newest snapshot (else ``initial``) plus the deltas of later batches."""
-    record = current_record(spark, paths.totals)
-    if record is None:
-        base, through = initial, -1
-    else:
-        base, through = spark.read.parquet(record[0]).select(*schemas.ROLLUP_COLUMNS), record[1]
+def _later_counts(spark: SparkSession, paths: EventJobPaths, through: int, upto: int | None = None) -> DataFrame:
+    """Counts of the batches after ``through``, each batch once."""
     deltas = read_if_exists(spark, paths.deltas)
     if deltas is None:
-        return EV.merge_rollups(base, base.limit(0))
-    later = deltas.filter(F.col("batch_id") > through).dropDuplicates(["batch_id", *schemas.ROLLUP_KEY])
-    return EV.merge_rollups(base, later.select(*schemas.ROLLUP_COLUMNS))
+        return spark.createDataFrame([], schemas.ROLLUP)
+    later = deltas.filter(F.col("batch_id") > through)
+    if upto is not None:
+        later = later.filter(F.col("batch_id") <= upto)
+    return later.dropDuplicates(["batch_id", *schemas.ROLLUP_KEY]).select(*schemas.ROLLUP_COLUMNS)
+
+
+def rollup_totals(spark: SparkSession, paths: EventJobPaths, initial: DataFrame) -> DataFrame:
+    """Current totals: the newest snapshot (else ``initial``) plus the counts of later batches."""
+    record = current_record(spark, paths.totals)
+    base, through = (initial, -1) if record is None else (read_totals(spark, paths.totals), record[1])
+    return EV.merge_rollups(base, _later_counts(spark, paths, through))
 
 
-def compact_rollups(spark: SparkSession, paths: EventJobPaths, initial: DataFrame,
-                    upto_batch: int | None = None) -> str:
-    """Publish current totals as a new snapshot that records the last batch it includes.
+def compact_rollups(spark: SparkSession, paths: EventJobPaths, initial: DataFrame, upto_batch: int | None = None) -> DataFrame:
+    """Fold the counts so far into the snapshot of the totals, which records the last batch it includes; return the totals.
 
-    The snapshot takes deltas up to ``upto_batch`` (default: the newest
-    present); deltas that land meanwhile belong to later batches and stay
+    The snapshot takes counts up to ``upto_batch`` (default: the newest
+    present); those that land meanwhile belong to later batches and stay
     outside it. A replayed batch at or below the recorded one is ignored by
-    readers, so compacting inside the stream is safe.
+    readers, so compacting inside the stream is safe. Months without new counts keep their files.
     """
     record = current_record(spark, paths.totals)
-    if record is None:
-        base, through = initial, -1
-    else:
-        base, through = spark.read.parquet(record[0]).select(*schemas.ROLLUP_COLUMNS), record[1]
-    last = through
+    through = last = -1 if record is None else record[1]
     deltas = read_if_exists(spark, paths.deltas)
     if deltas is not None:
-        newest = upto_batch
-        if newest is None:
-            newest = deltas.agg(F.max("batch_id").alias("m")).collect()[0]["m"]
-        last = max(through, newest) if newest is not None else through
-        upto = deltas.filter((F.col("batch_id") > through) & (F.col("batch_id") <= last))
-        upto = upto.dropDuplicates(["batch_id", *schemas.ROLLUP_KEY]).select(*schemas.ROLLUP_COLUMNS)
-        base = EV.merge_rollups(base, upto)
-    return publish_table(
-        base, paths.totals, sort_by=schemas.ROLLUP_KEY, partition_by=["rollup_type"], through_batch=last,
-        global_sort=False,
-    )
+        newest = upto_batch if upto_batch is not None else deltas.agg(F.max("batch_id").alias("m")).first()["m"]
+        last = max(through, -1 if newest is None else newest)
+    add_counts(_later_counts(spark, paths, through, last), paths.totals, initial, through_batch=last)
+    return read_totals(spark, paths.totals)

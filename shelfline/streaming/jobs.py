@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .. import schemas
 from ..config import new_run_dir, table_root
 from ..operators import index as IX
 from ..sources.sinks import publish_table
@@ -34,8 +33,7 @@ def event_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Archive landed messages and add their counts to the stored totals; return the totals."""
     paths = ES.EventJobPaths.under(new_run_dir(spark, "event_job"))
     ES.start_event_job(table_stream(spark, root, "event_messages"), paths, available_now=True).awaitTermination()
-    version = ES.compact_rollups(spark, paths, read_rollup_store(spark, root))
-    return spark.read.parquet(version).select(*schemas.ROLLUP_COLUMNS)
+    return ES.compact_rollups(spark, paths, read_rollup_store(spark, root))
 
 
 def event_running_counts_stream(spark: SparkSession, root: str) -> DataFrame:

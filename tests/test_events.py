@@ -3,9 +3,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.config import new_run_dir
 from shelfline.functions import timegrain as TG
 from shelfline.operators import events as EV
 from shelfline.plans import events
+from shelfline.sources.rollups import add_counts, read_totals
+from shelfline.sources.sinks import current_parts, current_version
 from shelfline.sources.tables import read_table
 from tests.conftest import rows_of, sql_rows
 
@@ -93,3 +96,21 @@ def test_bucket_lookup_equals_full_merge(spark, sf01, grain):
     label = merged.orderBy(F.col("rollup_value").desc(), "rollup_time").first()["rollup_time"]
     got = events.merged_bucket(spark, sf01, grain, label)
     assert rows_of(got) == rows_of(merged.filter(F.col("rollup_time") == label))
+
+
+def test_adding_counts_rewrites_only_their_months(spark):
+    root = new_run_dir(spark, "test_totals")
+    december, november = str(dt.datetime(2025, 12, 5, tzinfo=dt.UTC).timestamp() * 1000)[:-2], "1763424000000"
+    add_counts(_rollup_rows(spark, [("day", december, "a", "", 3), ("day", november, "a", "", 1), ("year", "x", "a", "", 7)]), root)
+    before, version = current_parts(spark, root), current_version(spark, root)
+    assert sorted(before) == ["day-2025-11", "day-2025-12", "year-other"]
+    old = read_totals(spark, root)
+    add_counts(_rollup_rows(spark, [("day", december, "a", "", 2), ("day", december, "b", "", 4), ("hour", november, "a", "", 1)]), root)
+    after = current_parts(spark, root)
+    assert {part for part in before if before[part] == after[part]} == {"day-2025-11", "year-other"}
+    assert sorted(tuple(r) for r in read_totals(spark, root).collect()) == [
+        ("day", november, "a", "", 1), ("day", december, "a", "", 5), ("day", december, "b", "", 4), ("hour", november, "a", "", 1), ("year", "x", "a", "", 7)]
+    # The totals before stay as they were.
+    assert old.count() == 3 and dict(spark.read.parquet(f"{version}/parts").collect()) == before
+    add_counts(_rollup_rows(spark, []), root)
+    assert current_parts(spark, root) == after

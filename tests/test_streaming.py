@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfline.config import new_run_dir
-from shelfline.schemas import ROLLUP_COLUMNS
 from shelfline.operators import index as IX
 from shelfline.plans import catalog, events, index
 from shelfline.sources.tables import read_rollup_store, read_table
@@ -64,8 +63,7 @@ def test_event_job_survives_restart_and_replay(spark, events_root):
     assert rows_of(ES.archive_rows(spark, paths)) == batch
     want = rows_of(events.merged_rollups(spark, events_root))
     assert rows_of(ES.rollup_totals(spark, paths, initial)) == want
-    version = ES.compact_rollups(spark, paths, initial)
-    assert rows_of(spark.read.parquet(version).select(*ROLLUP_COLUMNS)) == want
+    assert rows_of(ES.compact_rollups(spark, paths, initial)) == want
     assert rows_of(ES.rollup_totals(spark, paths, initial)) == want
 
 
