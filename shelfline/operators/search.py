@@ -9,13 +9,14 @@ full sort, and facets are one scan, one aggregation and a per-field top-k.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import has_any_token
+from .ordering import number_rows
 
 
 def filter_term(products: DataFrame, field: str, text: str) -> DataFrame:
@@ -61,7 +62,8 @@ def search_page(
     """Hits ``start+1 .. start+limit`` in sort order, with a 1-based ``position``.
 
     Planned as a top-``start+limit`` cut per partition and one merge, so the
-    work is bounded by the page, not by the number of hits.
+    work is bounded by the page, not by the number of hits. ``next_page``
+    continues from there at the same cost for any page.
     """
     keys = sort_keys(sort, tiebreak)
     top = hits.orderBy(*keys).limit(start + limit)
@@ -70,6 +72,46 @@ def search_page(
     return paged.select("position", *hits.columns)
 
 
+def follows(last: Mapping[str, object], sort: Sequence[tuple[str, bool]], tiebreak: str = "product_id") -> Column:
+    """True for rows that come after the row ``last`` in sort order."""
+    after = F.lit(False)
+    for name, desc in reversed([*sort, (tiebreak, False)]):
+        col, value = F.col(name), last[name]
+        if value is None:  # nulls come last, so only the other keys can tell
+            after = col.isNull() & after
+        else:
+            after = col.isNull() | (col < F.lit(value) if desc else col > F.lit(value)) | ((col == F.lit(value)) & after)
+    return F.coalesce(after, F.lit(False))
+
+
+def next_page(
+    hits: DataFrame, sort: Sequence[tuple[str, bool]], last: Mapping[str, object], limit: int = 10, tiebreak: str = "product_id"
+) -> DataFrame:
+    """The ``limit`` hits after ``last``, the last row of the page before, which has its ``position``.
+
+    However deep the page lies, no task sorts or keeps more than ``limit`` rows.
+    """
+    page = search_page(hits.filter(follows(last, sort, tiebreak)), sort, 0, limit, tiebreak)
+    return page.withColumn("position", F.col("position") + F.lit(last["position"]))
+
+
+def listing_pages(products: DataFrame, listings: Column, sort: Sequence[tuple[str, bool]], size: int = 10, tiebreak: str = "product_id") -> DataFrame:
+    """Every page of several listings: ``listing``, ``page``, ``position`` and the columns of ``products``.
+
+    ``listings`` is an array of the names of the listings a product is in, one of
+    which may be null. Rows are numbered along one sort of all listings, so that
+    the largest one is spread over many tasks.
+    """
+    columns = products.columns
+    listed = products.select(F.explode(listings).alias("listing"), *columns)
+    numbered = number_rows(listed, [F.col("listing").asc_nulls_first(), *sort_keys(sort, tiebreak)], "_place")
+    first = numbered.groupBy(F.col("listing").alias("_listing")).agg(F.min("_place").alias("_first"))
+    position = (F.col("_place") - F.col("_first") + 1).cast("int")
+    return numbered.join(first, F.col("listing").eqNullSafe(F.col("_listing"))).withColumn("position", position).select(
+        "listing", F.ceil(F.col("position") / size).cast("int").alias("page"), "position", *columns
+    )
+
+
 def _field_values(field: str, dtype_is_array: bool) -> Column:
     """Array of (field, value) structs a product contributes to a field facet."""
     empty = F.array().cast("array<struct<field:string,value:string>>")
@@ -101,6 +143,16 @@ def facet_fields(hits: DataFrame, fields: Sequence[str], limit: int = 10) -> Dat
     )
 
 
+def _range_bucket(field: str, start: float, end: float, gap: float, include_end: bool = False, scale: int = 2) -> Column:
+    """Number of the bucket that holds ``field``; null outside the range."""
+    dec = f"decimal(20,{max(scale, 6)})"
+    x = F.col(field).cast(dec)
+    lo, hi, g = F.lit(str(start)).cast(dec), F.lit(str(end)).cast(dec), F.lit(str(gap)).cast(dec)
+    idx = F.floor((x - lo) / g).cast("long")
+    in_range = (x >= lo) & ((x < hi) | (F.lit(include_end) & (x == hi)))
+    return F.when(in_range, F.when(x == hi, F.lit(int(round((end - start) / gap)) - 1)).otherwise(idx))
+
+
 def facet_range(
     hits: DataFrame,
     field: str,
@@ -117,14 +169,8 @@ def facet_range(
     ``include_end`` also counts values equal to ``end`` in the last bucket.
     """
     n = int(round((end - start) / gap))
-    dec = f"decimal(20,{max(scale, 6)})"
-    x = F.col(field).cast(dec)
-    lo, hi, g = F.lit(str(start)).cast(dec), F.lit(str(end)).cast(dec), F.lit(str(gap)).cast(dec)
-    idx = F.floor((x - lo) / g).cast("long")
-    in_range = (x >= lo) & ((x < hi) | (F.lit(include_end) & (x == hi)))
-    idx = F.when(x == hi, F.lit(n - 1)).otherwise(idx)
     counted = (
-        hits.select(F.when(in_range, idx).alias("bucket"))
+        hits.select(_range_bucket(field, start, end, gap, include_end, scale).alias("bucket"))
         .filter(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("hits"))
@@ -151,13 +197,22 @@ def facet_combined(
 ) -> DataFrame:
     """Field facets (cut to ``limit``) plus an uncut range facet, as ``(field, value, hits)``.
 
-    Both facets read the same hits; the union runs as one job.
+    One scan gives the values of all fields and the range's bucket; the empty
+    buckets are added to the count as rows of no hits.
     """
-    fields_df = facet_fields(hits, fields, limit)
-    ranges = facet_range(hits, range_field, start, end, gap).select(
-        F.lit(range_field).alias("field"), F.col("bucket_start").cast("string").alias("value"), "hits"
+    types, n = dict(hits.dtypes), int(round((end - start) / gap))
+    bucket = _range_bucket(range_field, start, end, gap)
+    ranged = F.when(bucket.isNotNull(), F.array(F.struct(F.lit(None).cast("string").alias("field"), bucket.cast("string").alias("value"))))
+    values = F.concat(*(_field_values(f, types[f].startswith("array")) for f in fields), F.coalesce(ranged, F.array().cast("array<struct<field:string,value:string>>")))
+    found = hits.select(F.explode(values).alias("v")).select("v.field", "v.value", F.lit(1).alias("n"))
+    buckets = hits.sparkSession.range(n).select(F.lit(None).cast("string").alias("field"), F.col("id").cast("string").alias("value"), F.lit(0).alias("n"))
+    counts = found.unionByName(buckets).groupBy("field", "value").agg(F.sum("n").alias("hits"))
+    best = Window.partitionBy("field").orderBy(F.col("hits").desc(), F.col("value").asc())
+    kept = counts.withColumn("rank", F.row_number().over(best)).filter(
+        (F.col("rank") <= max(limit, n)) & (F.col("field").isNull() | (F.col("rank") <= limit))
     )
-    return fields_df.unionByName(ranges)
+    low = (F.lit(start) + F.when(F.col("field").isNull(), F.col("value")).try_cast("long") * F.lit(gap)).cast("double").cast("string")
+    return kept.select(F.coalesce("field", F.lit(range_field)).alias("field"), F.when(F.col("field").isNull(), low).otherwise(F.col("value")).alias("value"), "hits")
 
 
 @dataclass

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import search as S
+from ..config import table_root
 from ..functions.text import TOKEN_PATTERN
+from ..operators import search as S
+from ..sources.sinks import publish_table
 from ..sources.tables import read_table
 
 FACET_FIELDS = ("product_tags", "brandname", "department")
@@ -106,6 +108,21 @@ def viewed_products(spark: SparkSession, root: str) -> DataFrame:
     return products.join(viewed, "product_id", "left_semi").select(*schemas.PRODUCT_COLUMNS)
 
 
+def catalog_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Store the browse pages of the whole catalog (null listing) and of each department, best rated first, ten products a page."""
+    products = read_table(spark, root, "product").select("product_id", "name", "avg_rating", "price", "department")
+    everything = F.lit(None).cast("string")
+    listings = F.when(F.col("department").isNull(), F.array(everything)).otherwise(F.array(everything, F.col("department")))
+    pages = S.listing_pages(products, listings, [("avg_rating", True)]).drop("department")
+    version = publish_table(pages, table_root(spark, "listing_pages"), sort_by=["listing", "page", "position"])
+    return spark.read.parquet(version)
+
+
+def listing_page(pages: DataFrame, listing: str | None, page: int) -> DataFrame:
+    """One stored page; its files are found by listing and page, whatever comes before."""
+    return pages.filter(F.col("listing").eqNullSafe(F.lit(listing)) & (F.col("page") == page)).orderBy("position")
+
+
 # Expected results of the searches above as DuckDB SQL, over views named like the tables.
 _SQL_PATTERN = TOKEN_PATTERN.replace("'", "''")
 
@@ -188,3 +205,9 @@ VIEWED_PRODUCTS_SQL = """
 SELECT * FROM product
 WHERE product_id IN (SELECT unnest(last_10_products_views) FROM shoppers WHERE last_10_products_views IS NOT NULL)
 """
+
+LISTING_PAGES_SQL = """
+SELECT listing, ((position - 1) // 10 + 1)::INTEGER AS page, position::INTEGER AS position, product_id, name, avg_rating, price FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing ORDER BY avg_rating DESC NULLS LAST, product_id) AS position FROM (
+    SELECT NULL AS listing, * FROM product UNION ALL SELECT department, * FROM product WHERE department IS NOT NULL) l) p
+"""

@@ -23,6 +23,7 @@ ORACLES = {
     index.suggest_names: index.SUGGEST_NAMES_SQL,
     index.suggest_names_in_department: index.SUGGEST_IN_DEPARTMENT_SQL,
     index.suggest_multiword: index.SUGGEST_MULTIWORD_SQL,
+    search.catalog_listing_pages: search.LISTING_PAGES_SQL,
     index.autocomplete_table: index.AUTOCOMPLETE_SQL,
 }
 
@@ -132,3 +133,22 @@ def test_completion_rules(spark):
     assert got == {
         (None, "a", 1): "1", (None, "ab", 1): "1", (None, "abc", 1): "1", ("d", "a", 1): "1", ("d", "ab", 1): "1", ("d", "abc", 1): "1",
         **{(c, "überlight"[:n], 1): "3" for c in (None, " d") for n in range(1, 10)}}
+
+
+@pytest.mark.parametrize("sort", [[("avg_rating", True)], [("name", False), ("avg_rating", True)], []])
+def test_next_pages_equal_offset_pages(spark, sort):
+    rows = [(f"p{i:02}", [None, "a", "b"][i % 3], [None, 1.5, 4.0, 4.0, float("nan")][i % 5]) for i in range(37)]
+    hits = spark.createDataFrame(rows, "product_id string, name string, avg_rating double").repartition(4)
+    page = S.search_page(hits, sort, 0, 10).collect()
+    for start in (10, 20, 30):
+        page = S.next_page(hits, sort, page[-1].asDict(), 10).collect()
+        assert repr(page) == repr(S.search_page(hits, sort, start, 10).collect())
+    assert len(page) == 7 and S.next_page(hits, sort, page[-1].asDict(), 10).isEmpty()
+
+
+def test_stored_pages(spark, sf01):
+    pages = search.catalog_listing_pages(spark, sf01)
+    last = pages.filter("listing is null").agg({"page": "max"}).first()[0]
+    found = search.listing_page(pages, None, last).collect()
+    assert [r.position for r in found] == list(range(last * 10 - 9, last * 10 - 9 + len(found)))
+    assert len(search.listing_page(pages, "lighting", 1).collect()) == 10
