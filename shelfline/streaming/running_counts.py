@@ -3,29 +3,35 @@
 Distinct messages are counted per grain, bucket label and group by a stateful
 streaming aggregation in update mode; each batch emits the buckets it
 changed with their new totals, and the state lives in the checkpoint, so a
-restart continues from it. Redelivered copies are dropped by a streaming
-deduplication on the message position.
+restart continues from it.
 
-State size: without a watermark the deduplication keeps one entry per
-distinct message and the aggregation one per bucket, so any late message
+Redelivered copies are known by their offsets. Those seen are kept as ranges, so
+that state follows the gaps between them and not the number of messages; in a
+topic without gaps it is one range for every ``BLOCK`` offsets. Any late message
 still counts. With ``watermark`` set, messages and second-to-day windows are
 forgotten once event time has moved that far past them, which bounds the
-state; messages later than the watermark are dropped. Large state belongs in
-the RocksDB state store, which the session chooses.
+counts' state too; messages later than the watermark are dropped. Large state
+belongs in the RocksDB state store, which the session chooses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
 from ..functions import timegrain as TG
 from ..sources.sinks import read_if_exists
 
+#: Consecutive offsets of a topic's partition whose ranges are kept together; a busy partition spreads over tasks by them.
+BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -49,19 +55,53 @@ def _rows(counts: DataFrame, grain: str, label, group: str) -> DataFrame:
     )
 
 
+def add_offsets(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the sorted, distinct ``offsets`` lie in no range, and the ranges with them added.
+
+    Ranges are sorted, include their start and exclude their end.
+    """
+    place = np.searchsorted(starts, offsets, side="right") - 1
+    new = place < 0
+    new[~new] = offsets[~new] >= ends[place[~new]]
+    low, high = np.concatenate([starts, offsets[new]]), np.concatenate([ends, offsets[new] + 1])
+    order = np.argsort(low, kind="stable")
+    low, high = low[order], high[order]
+    gaps = low[1:] > high[:-1]
+    edge = np.ones(min(1, len(low)), bool)
+    return new, low[np.concatenate([edge, gaps])], high[np.concatenate([gaps, edge])]
+
+
+def _unseen(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The times of messages whose offsets have not been seen."""
+    starts, ends = (np.frombuffer(part, np.int64) for part in (state.get if state.exists else (b"", b"")))
+    for batch in batches:
+        offsets, first = np.unique(batch["kafka_offset"].to_numpy(np.int64), return_index=True)
+        new, starts, ends = add_offsets(starts, ends, offsets)
+        yield batch.iloc[first[new]][["msg_time"]]
+    state.update((starts.tobytes(), ends.tobytes()))
+
+
+def unseen_messages(stream: DataFrame) -> DataFrame:
+    """``msg_time`` of every message of a stream, without redelivered copies however late they are."""
+    block = F.floor(F.col("kafka_offset") / F.lit(BLOCK)).alias("block")
+    keyed = stream.select("topic", "kafka_partition", block, "kafka_offset", "msg_time")
+    return keyed.groupBy("topic", "kafka_partition", "block").applyInPandasWithState(
+        _unseen, "msg_time timestamp_ntz", "starts binary, ends binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def running_counts(stream: DataFrame, grains=TG.GRAINS, watermark: str | None = None,
                    group: str = "click") -> DataFrame:
     """Streaming DataFrame of running totals per (grain, label, group), in update mode.
 
-    Without ``watermark`` every bucket and every seen message stays in state,
-    so any late message still counts. With ``watermark`` (such as
+    Without ``watermark`` every bucket and the ranges of seen offsets stay in
+    state, so any late message still counts. With ``watermark`` (such as
     ``"3 days"``) the deduplication forgets messages, and the second to day
     counts their windows, once event time has moved that far past them, which
     bounds the state; messages later than that are dropped.
     """
-    msgs = stream.select(*schemas.MESSAGE_KEY, "msg_time")
     if watermark is None:
-        msgs = msgs.dropDuplicates(schemas.MESSAGE_KEY)
+        msgs = unseen_messages(stream)
         labels = F.array(
             *[F.struct(F.lit(g).alias("t"), TG.bucket_label(F.col("msg_time"), g).alias("l")) for g in grains]
         )
@@ -77,7 +117,7 @@ def running_counts(stream: DataFrame, grains=TG.GRAINS, watermark: str | None =
         )
     # Watermarks run on instants; the UTC wall-clock time is converted exactly.
     timed = (
-        msgs.withColumn("_event_time", TG.utc_instant(F.col("msg_time")))
+        stream.select(*schemas.MESSAGE_KEY, "msg_time").withColumn("_event_time", TG.utc_instant(F.col("msg_time")))
         .withWatermark("_event_time", watermark)
         .dropDuplicatesWithinWatermark(schemas.MESSAGE_KEY)
     )

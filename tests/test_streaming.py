@@ -1,11 +1,15 @@
+import datetime as dt
 import os
+import random
 import tempfile
 import time
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from shelfline import schemas
 from shelfline.config import new_run_dir
 from shelfline.operators import index as IX
 from shelfline.plans import catalog, events, index
@@ -226,3 +230,32 @@ def test_event_job_on_a_timed_trigger(spark, events_root, tmp_path):
     assert rows_of(ES.archive_rows(spark, paths)) == rows_of(events.event_enrich(spark, events_root))
     initial = read_rollup_store(spark, events_root)
     assert rows_of(ES.rollup_totals(spark, paths, initial)) == rows_of(events.merged_rollups(spark, events_root))
+
+
+def test_offset_ranges():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        seen, starts, ends = set(), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for _ in range(5):
+            offsets = np.unique(rng.integers(0, 30, rng.integers(0, 12)))
+            new, starts, ends = RC.add_offsets(starts, ends, offsets)
+            assert set(offsets[new].tolist()) == set(offsets.tolist()) - seen
+            seen |= set(offsets.tolist())
+            assert {i for a, b in zip(starts, ends) for i in range(a, b)} == seen
+            assert (starts[1:] > ends[:-1]).all()  # one range between two gaps
+
+
+def test_state_follows_the_gaps(spark, tmp_path):
+    """Messages of two partitions in three files, shuffled and with copies; the state is a range per block and gap."""
+    rows = [("events", p, o, None, None, dt.datetime(2025, 1, 1)) for p in (0, 1) for o in range(3000) if p == 0 or o != 1500]
+    rng = random.Random(2)
+    rng.shuffle(rows)
+    paths = RC.RunningCountPaths.under(new_run_dir(spark, "test_ranges"))
+    for part in (rows[:2000], rows[2000:4000] + rows[:50], rows[4000:] + rows[1000:3000]):
+        spark.createDataFrame(part, schemas.EVENT_MESSAGES).write.mode("append").parquet(str(tmp_path))
+        stream = table_stream(spark, str(tmp_path), "event_messages", files="*.parquet")
+        RC.start_running_counts(stream, paths, available_now=True).awaitTermination()
+    assert {r.rollup_value for r in RC.latest_counts(spark, paths).collect()} == {len(rows)}
+    # The operators of the plan are numbered from the sink, so the offsets' state is the second.
+    state = spark.read.format("statestore").option("operatorId", 1).load(paths.checkpoint).select("value.groupState.*").collect()
+    assert sorted(len(r.starts) // 8 for r in state) == [1, 2]
