@@ -1,6 +1,7 @@
-import math
 import random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -52,16 +53,29 @@ def test_top_lists_equal_scoring_every_pair(spark, sf01, model_parts):
     cust = customers.select(F.col("id").alias("customer_id"), F.col("idx").alias(R.USER))
     prod = products.select(F.col("id").alias("product_id"), F.col("idx").alias(R.ITEM))
     reviewed = reviewed_ids.join(cust, "customer_id").join(prod, "product_id").select(R.USER, R.ITEM)
-    users = cust.join(reviewed.groupBy(R.USER).count().withColumnRenamed("count", "reviewed_count"), R.USER, "left") \
-        .select(R.USER, F.coalesce("reviewed_count", F.lit(0)).alias("reviewed_count"))
     want = {(r["customer_id"], r["product_id"]): r["prediction"] for r in brute.collect()}
-    # With a short list most users have to be scored against every item.
-    for length in (2, 64, 100_000):
-        fast = R.recommend_unreviewed(model, users, reviewed, products.count(), list_length=length)
+    for block in (7, 60, 100_000):
+        fast = R.recommend_unreviewed(model, cust, reviewed.distinct(), block=block)
         fast = fast.join(cust, R.USER).join(prod, R.ITEM).select("customer_id", "product_id", "prediction")
-        got = {(r[0], r[1]): r[2] for r in fast.collect()}
-        assert got.keys() == want.keys(), length
-        assert all(math.isclose(got[k], want[k], rel_tol=1e-5, abs_tol=1e-6) for k in got)
+        assert {(r[0], r[1]): r[2] for r in fast.collect()} == want, block
+
+
+def test_short_vectors_are_not_scored(spark):
+    """Of made-up items with quickly falling lengths most blocks are left out, and nothing is missed."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1000, 4)) * (0.995 ** np.arange(1000))[:, None]
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+    users = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(50, 4)))] + [(50, [0.0] * 4)], "id int, features array<float>")
+    model = SimpleNamespace(itemFactors=items, userFactors=users)
+    reviewed = spark.createDataFrame([(u, i) for u in range(0, 51, 3) for i in range(0, 60, 2)], f"{R.USER} int, {R.ITEM} int")
+    got = rows_of(R.recommend_unreviewed(model, users.select(F.col("id").alias(R.USER)), reviewed, k=3, block=20))
+    pairs = users.select(F.col("id").alias(R.USER), F.col("features").alias("u")).crossJoin(items.select(F.col("id").alias(R.ITEM), F.col("features").alias("i")))
+    scored = pairs.select(R.USER, R.ITEM, R.dot("u", "i").cast("double").alias("prediction")).join(reviewed, [R.USER, R.ITEM], "left_anti")
+    assert got == rows_of(R.top_distinct_scores(scored, 3, customer=R.USER))
+    longest = [r.longest for r in R.item_blocks(model, 20).orderBy("block").collect()]
+    kth = scored.groupBy(R.USER).agg(F.sort_array(F.collect_list("prediction"), asc=False)[2].alias("kth"))
+    needed = users.join(kth, F.col("id") == F.col(R.USER)).select(R.needed_blocks(R.length("features"), F.col("kth"), longest).alias("n"))
+    assert len(longest) == 50 and needed.agg(F.avg("n")).first()[0] < 25
 
 
 def test_every_customer_gets_all_candidates(spark, sf01):
