@@ -8,12 +8,12 @@ the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..config import new_run_dir, table_root
-from ..operators.upsert import upsert
+from ..operators.upsert import latest_by_key, upsert
 from ..sources import product_csv
 from ..sources.sinks import publish_table
 from ..sources.tables import read_table
@@ -82,6 +82,32 @@ def product_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.PRODUCT).parquet(version)
 
 
+def versions(rows: DataFrame) -> DataFrame:
+    """Each product's versions from rows of product columns and ``valid_from``, the file that brought them.
+
+    A row without ``valid_from`` is the first. Rows equal to the one before are no
+    new version. ``valid_to`` is the file of the next version, null for the current one. A
+    product has at most one row per file, so its versions are few.
+    """
+    by_file = Window.partitionBy("product_id").orderBy(F.col("valid_from").asc_nulls_first())
+    state = F.struct(*schemas.PRODUCT_COLUMNS)
+    changed = rows.withColumn("same", F.lag(state).over(by_file).eqNullSafe(state)).filter(~F.col("same")).drop("same")
+    return changed.withColumn("valid_to", F.lead("valid_from").over(by_file)).select(*schemas.PRODUCT_COLUMNS, "valid_from", "valid_to")
+
+
+def add_versions(history: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """The history after later files: of several lines for a product in one file the last counts."""
+    last = latest_by_key(parsed_lines, ["product_id", "file_name"], ["line_no"])
+    return versions(history.drop("valid_to").unionByName(last.drop("line_no").withColumnRenamed("file_name", "valid_from")))
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store every version of every product, with the update file that brought it and the one that replaced it."""
+    first = read_table(spark, root, "product").withColumn("valid_from", F.lit(None).cast("string")).withColumn("valid_to", F.col("valid_from"))
+    history = add_versions(first, parsed_rows(spark, load_product_lines(spark, root)))
+    return spark.read.parquet(publish_table(history, table_root(spark, "product_history"), sort_by=["product_id", "valid_from"]))
+
+
 def product_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """The catalog as headerless CSV lines that the update-file loader reads back."""
     lines = product_csv.product_lines_csv(read_table(spark, root, "product"))

@@ -16,6 +16,12 @@ from ..sources.tables import read_table
 from . import catalog
 
 
+def publish_search_tables(spark: SparkSession, products: DataFrame) -> None:
+    """Rebuild and store what searches and autocomplete read: postings and dictionary."""
+    publish_table(IX.build_postings(products), table_root(spark, "postings"), sort_by=IX.POSTINGS_ORDER)
+    publish_table(SG.build_dictionary(products), table_root(spark, "suggest_dictionary"), sort_by=["product_id"])
+
+
 def search_index_build(spark: SparkSession, root: str) -> DataFrame:
     """Full reindex of name and short_description; postings stored sorted by field, token."""
     postings = IX.build_postings(read_table(spark, root, "product"))

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..config import new_run_dir, table_root
-from ..operators import index as IX
 from ..operators import stock as ST
-from ..operators import suggest as SG
 from ..operators.upsert import latest_by_key
 from ..sources import product_csv
 from ..sources.sinks import publish_table
 from ..sources.tables import read_table
 from ..sources.text_files import read_numbered_lines, read_stock_records
 from .catalog import publish_classified
+from .index import publish_search_tables
 from .stock import CURRENT_STOCK_SQL, current_stock, stock_csv_lines
 
 
@@ -77,8 +76,7 @@ def reload_shop(spark: SparkSession, files: ShopFiles) -> DataFrame:
     """
     catalog = reload_catalog(spark, files.catalog)
     stock = reload_stock(spark, files.stock)
-    publish_table(IX.build_postings(catalog), table_root(spark, "postings"), sort_by=IX.POSTINGS_ORDER)
-    publish_table(SG.build_dictionary(catalog), table_root(spark, "suggest_dictionary"), sort_by=["product_id"])
+    publish_search_tables(spark, catalog)
     loaded = stock.groupBy("product_id").agg(F.sum("quantity").alias("stock_quantity"))
     return catalog.join(loaded, "product_id", "left").select(
         *schemas.PRODUCT_COLUMNS, F.coalesce("stock_quantity", F.lit(0).cast("long")).alias("stock_quantity")

@@ -18,6 +18,7 @@ from . import catalog as CS
 from . import events as ES
 from . import recent_views as RV
 from . import running_counts as RC
+from . import visits as VS
 from .sources import table_stream
 
 
@@ -59,3 +60,10 @@ def recent_views_stream(spark: SparkSession, root: str) -> DataFrame:
     found, _ = RV.merged_views(spark, paths)
     lists = RV.updated_lists(read_table(spark, root, "shoppers"), found)
     return spark.read.parquet(publish_table(lists, table_root(spark, "recent_views"), sort_by=["customer_id"]))
+
+
+def shopper_visits_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the customers' actions into visits; return the stored visits."""
+    paths = VS.VisitPaths.under(new_run_dir(spark, "visits"))
+    VS.start_visits(table_stream(spark, root, "event_messages"), paths, available_now=True).awaitTermination()
+    return spark.read.schema(VS.VISITS).parquet(VS.publish_visits(spark, paths))

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.json import text_member
 from ..sources.sinks import current_record, publish_table, read_if_exists
 
 #: Products in a shopper's list.
@@ -39,13 +40,8 @@ class RecentViewPaths:
 def views(messages: DataFrame) -> DataFrame:
     """The product views among landed messages: JSON objects of type ``view``, in any case, with customer and product as texts."""
     parsed = messages.select(F.try_parse_json("msg_value").alias("body"), F.col("msg_time").alias("viewed_at"))
-
-    def text(member: str) -> Column:
-        value = F.try_variant_get("body", f"$.{member}", "variant")
-        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("body", f"$.{member}", "string"))
-
-    return parsed.filter(F.lower(text("type")) == "view").select(
-        text("customer_id").alias("customer_id"), text("product_id").alias("product_id"), "viewed_at"
+    return parsed.filter(F.lower(text_member("body", "type")) == "view").select(
+        text_member("body", "customer_id").alias("customer_id"), text_member("body", "product_id").alias("product_id"), "viewed_at"
     ).filter("customer_id is not null and product_id is not null")
 
 

@@ -72,21 +72,24 @@ def add_offsets(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tu
 
 
 def _unseen(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The times of messages whose offsets have not been seen."""
+    """The messages whose offsets have not been seen."""
     starts, ends = (np.frombuffer(part, np.int64) for part in (state.get if state.exists else (b"", b"")))
     for batch in batches:
         offsets, first = np.unique(batch["kafka_offset"].to_numpy(np.int64), return_index=True)
         new, starts, ends = add_offsets(starts, ends, offsets)
-        yield batch.iloc[first[new]][["msg_time"]]
+        yield batch.iloc[first[new]].drop(columns=["topic", "kafka_partition", "block", "kafka_offset"])
     state.update((starts.tobytes(), ends.tobytes()))
 
 
-def unseen_messages(stream: DataFrame) -> DataFrame:
-    """``msg_time`` of every message of a stream, without redelivered copies however late they are."""
+def unseen_messages(stream: DataFrame, *others: str) -> DataFrame:
+    """``msg_time`` of every message of a stream, without redelivered copies however late they are.
+
+    ``others`` are further columns to keep, with their types, such as ``"msg_value string"``.
+    """
     block = F.floor(F.col("kafka_offset") / F.lit(BLOCK)).alias("block")
-    keyed = stream.select("topic", "kafka_partition", block, "kafka_offset", "msg_time")
+    keyed = stream.select("topic", "kafka_partition", block, "kafka_offset", "msg_time", *(c.split()[0] for c in others))
     return keyed.groupBy("topic", "kafka_partition", "block").applyInPandasWithState(
-        _unseen, "msg_time timestamp_ntz", "starts binary, ends binary", "append", GroupStateTimeout.NoTimeout
+        _unseen, ", ".join(["msg_time timestamp_ntz", *others]), "starts binary, ends binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
