@@ -132,6 +132,12 @@ def rollup(
         msgs = distinct_messages(msgs)
     key = F.col(group_col) if group_col else F.lit(CLICK)
     millis = TG.epoch_millis(F.col("msg_time"))
+    if len(grains) == 1:
+        label = TG.label_from_millis(millis, grains[0], label_style)
+        counts = msgs.select(label.alias("rollup_time"), key.alias("rollup_grouping_id")).filter("rollup_grouping_id is not null")
+        return counts.groupBy("rollup_time", "rollup_grouping_id").agg(F.count(F.lit(1)).alias("rollup_value")).select(
+            F.lit(grains[0]).alias("rollup_type"), "rollup_time", "rollup_grouping_id", F.lit("").alias("rollup_sub_grouping_id"), "rollup_value"
+        )
     per_second = (
         msgs.select((millis - F.pmod(millis, F.lit(1000))).alias("_sec"), key.alias("_group"))
         .filter(F.col("_group").isNotNull())
