@@ -7,7 +7,7 @@ import random
 import corpus_pipeline
 from shelfline.llm.tables import stored
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, rules int, row long"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, _kept string, rules int, _row long"
 
 
 def words(rng: random.Random, n: int) -> str:
@@ -32,7 +32,7 @@ def test_stages(spark, tmp_path):
     assert sorted(seen["quality rules"]) == list(range(86))
     assert sorted(seen["near duplicates"]) == list(range(84))
     final = seen["repeated passages"]
-    assert all(final[i].text == clean[i] and (final[i].kept, final[i].rules, final[i].row) == ("mine", i, -i) for i in range(80))
+    assert all(final[i].text == clean[i] and (final[i]._kept, final[i].rules, final[i]._row) == ("mine", i, -i) for i in range(80))
     assert all(passage not in final[i].text and len(final[i].text) < len(texts[i]) - len(passage) + 3 for i in range(80, 84))
     assert {r.lang for r in final.values()} == {"xx"}
     assert sorted(seen["packing"]) == list(range(84))
