@@ -12,6 +12,9 @@ empty table and passes further columns on, whatever their names.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,18 @@ MIN_LANGUAGE_SCORE = 0.3
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no known language; a missing ``lang`` is filled in."""
     model = language.train(docs)
-    found = docs.select(F.struct("*").alias("row"), model.predict("text").alias("found"), model.is_familiar("text").alias("familiar"))
-    known = found.where(F.col("familiar") & (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
-    filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
-    return known.select(filled.alias("row")).select("row.*")
+
+    def recognize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = batch.to_pylist()
+            found, scores = model.score(texts)
+            known = (scores >= MIN_LANGUAGE_SCORE) & model.familiar(texts)
+            yield pa.array([x if k and x != language.UNKNOWN else None for x, k in zip(found, known)], pa.string())
+
+    # Spark would evaluate a deterministic function again for the filter, in a Python process of its own.
+    found = F.arrow_udf(recognize, "string").asNondeterministic()
+    rows = docs.select(F.struct("*").alias("row"), found("text").alias("found")).where("found is not null")
+    return rows.select(F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,8 +66,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages of 400 bytes or more that occur twice; ``n_chars`` follows the text."""
-    left = without_repeats(docs, length=400, whole_characters=True, kept="_kept", gaps="_gaps")
-    return left.withColumn("text", F.decode("_kept", "UTF-8")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*(docs[c] for c in docs.columns if c != "text"))
+    left = without_repeats(docs.select("doc_id", "text", others.alias("row")), length=400, whole_characters=True)
+    texts = left.select("row.*", F.decode("kept", "UTF-8").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
