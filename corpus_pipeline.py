@@ -47,10 +47,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules or whose statistics are out of the ordinary."""
-    measured = quality.with_statistics(docs.select("doc_id", "text")).drop("text")
-    model = quality.train(stored(measured, "quality"), read(spark, root, "labels"))
-    rows = quality.with_statistics(docs.select(F.struct("*").alias("row"), "text"))
-    return quality.judged(rows, model).where("kept").select("row.*")
+    measured = stored(quality.with_statistics(docs.select(F.struct("*").alias("row")), "row.text"), "quality")
+    model = quality.train(measured.select("row.doc_id", "rules"), read(spark, root, "labels"))
+    return quality.judged(measured, model).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
