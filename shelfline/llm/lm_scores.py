@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from .packing import encoded_fast
 from .tables import stored
 
+#: Token ids as they are kept; a vocabulary has at most 65,536 tokens.
+IDS = np.dtype("<u2")
+
 #: Tokens of a chunk of documents; only a longer document makes a larger one.
 CHUNK = 1 << 21
 #: Tokens that the single-token probability counts for after each token.
@@ -40,6 +43,15 @@ def pairs(ids: np.ndarray, vocabulary: int) -> np.ndarray:
     return np.concatenate([[vocabulary], after[:-1]])[: len(after)] << 32 | after
 
 
+def _short(token_ids: Column) -> Column:
+    """Packed 32-bit ids in ``IDS``."""
+    @F.arrow_udf("binary")
+    def shorten(packed: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(ids.as_py(), "<u4").astype(IDS).tobytes() for ids in packed], pa.binary())
+
+    return shorten(token_ids)
+
+
 def _chunk(tokens: Column) -> Column:
     """Numbers the chunks that rows with so many tokens form, in the order of the rows."""
     @F.arrow_udf("bigint")
@@ -71,7 +83,7 @@ def _count(vocabulary: int):
                     yield from counted(last, held, aimed)
                     held, aimed = [], []
                 last = chunk
-                held.append(pairs(np.frombuffer(ids.as_py(), "<u4"), vocabulary))
+                held.append(pairs(np.frombuffer(ids.as_py(), IDS), vocabulary))
                 aimed.append(target)
         if held:
             yield from counted(last, held, aimed)
@@ -120,7 +132,7 @@ class Models:
         known, general, target = (counted[c].to_numpy() for c in ("pair", "general", "target"))
         order = np.argsort(known)
         known, counts = known[order], np.stack([general, target])[:, order]
-        texts = [np.frombuffer(ids.as_py(), "<u4") for ids in docs["token_ids"]]
+        texts = [np.frombuffer(ids.as_py(), IDS) for ids in docs["token_ids"]]
         losses = [self.losses(i, t, known, counts) if len(i) else (None, None) for i, t in zip(texts, docs["target"].to_pylist())]
         columns = [pa.array(c, pa.float64()) for c in zip(*losses)] or [pa.array([], pa.float64())] * 2
         return pa.table([docs["doc_id"], pa.array(list(map(len, texts)), pa.int64()), *columns], ["doc_id", "n_tokens", "general_loss", "target_loss"])
@@ -137,9 +149,9 @@ def difference_scores(docs: DataFrame, target_ids: DataFrame, vocabulary: int =
     # The target set grows with the documents, so it is never sent to every task.
     encoded = (
         docs.select("doc_id", "text").join(aimed.hint("merge"), "doc_id", "left")
-        .select("doc_id", F.coalesce("target", F.lit(False)).alias("target"), encoded_fast("text").alias("token_ids"))
+        .select("doc_id", F.coalesce("target", F.lit(False)).alias("target"), _short(encoded_fast("text")).alias("token_ids"))
     )
-    tokens = stored(encoded.withColumn("chunk", _chunk((F.length("token_ids") / 4).cast("long"))), "tokens")
+    tokens = stored(encoded.withColumn("chunk", _chunk((F.length("token_ids") / IDS.itemsize).cast("long"))), "tokens")
     counted = stored(
         tokens.select("chunk", "target", "token_ids").mapInArrow(_count(vocabulary), "chunk long, pair long, general long, target long"), "pairs"
     )
