@@ -152,3 +152,23 @@ def test_stored_pages(spark, sf01):
     found = search.listing_page(pages, None, last).collect()
     assert [r.position for r in found] == list(range(last * 10 - 9, last * 10 - 9 + len(found)))
     assert len(search.listing_page(pages, "lighting", 1).collect()) == 10
+
+
+def test_typed_search_results(spark, tmp_path):
+    """Messages and products are made up."""
+    import datetime as dt
+
+    from shelfline import schemas
+
+    def product(i, name, rating):
+        return (f"p{i}", name, *[None] * 10, rating, None, None)
+
+    products = [product(0, "Blue Light", 4.0), product(1, "light", 4.0), product(2, "Lights", 5.0), product(3, None, 5.0), product(4, "BLUE", None)]
+    products += [product(i, "lamp", i / 10) for i in range(10, 22)]
+    typed = ['{"type":"search","q":"Light blue"}', '{"q":"Light blue"}', '{"q":"lamp"}', '{"q":7}', '{"q":"none"}', '{"q":"lamp', None, '{"type":"view"}']
+    messages = [("events", 0, i, None, v, dt.datetime(2026, 1, 1)) for i, v in enumerate(typed)]
+    spark.createDataFrame(products, schemas.PRODUCT).write.parquet(f"{tmp_path}/product.parquet")
+    spark.createDataFrame(messages, schemas.EVENT_MESSAGES).write.parquet(f"{tmp_path}/event_messages.parquet")
+    found = {(r.q, r.position): r.product_id for r in index.typed_search_results(spark, str(tmp_path)).collect()}
+    assert found == {
+        ("Light blue", 1): "p0", ("Light blue", 2): "p1", ("Light blue", 3): "p4", **{("lamp", n): f"p{22 - n}" for n in range(1, 11)}}
