@@ -19,10 +19,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans import catalog, events, index, reviews, search, shoppers, stock
+from shelfline.plans import catalog, erasure, events, index, nightly, reload, reviews, search, shoppers, stock
 from shelfline.streaming import jobs as streams
 
-_MODULES = (search, index, catalog, stock, shoppers, reviews, events, streams)
+_MODULES = (search, index, catalog, stock, shoppers, reviews, events, reload, nightly, erasure, streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -121,3 +121,9 @@ def test_visits_in_any_order(spark, tmp_path):
     want = rows_of(found)
     VS.process_batch(paths)(spark.createDataFrame([late], schemas.EVENT_MESSAGES).select("msg_time", "msg_value"), 2)
     assert rows_of(VS.current_visits(spark, paths)[0]) == want
+
+
+def test_command_line_knows_the_jobs():
+    from shelfline.cli import jobs as registered
+
+    assert {"store_reload", "nightly_shop_refresh", "customer_erasure", "product_history", "shopper_visits_stream", "autocomplete_table"} <= set(registered())
