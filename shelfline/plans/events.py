@@ -82,10 +82,13 @@ def merged_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the stored totals and add the messages' counts to them, rewriting only the months these fall in."""
+    """Add the messages' counts to the stored totals and publish the result by grain and month.
+
+    The stored totals themselves stay as they are. Later counts can be added to the
+    published table at the price of the months they fall in.
+    """
     table = new_run_dir(spark, "rollup")
-    add_counts(read_rollup_store(spark, root), table)
-    add_counts(EV.rollup(messages(spark, root), TG.GRAINS), table)
+    add_counts(EV.rollup(messages(spark, root), TG.GRAINS), table, initial=read_rollup_store(spark, root))
     return read_totals(spark, table)
 
 
