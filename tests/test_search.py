@@ -172,3 +172,14 @@ def test_typed_search_results(spark, tmp_path):
     found = {(r.q, r.position): r.product_id for r in index.typed_search_results(spark, str(tmp_path)).collect()}
     assert found == {
         ("Light blue", 1): "p0", ("Light blue", 2): "p1", ("Light blue", 3): "p4", **{("lamp", n): f"p{22 - n}" for n in range(1, 11)}}
+
+
+def test_histogram_leaves_out_the_upper_end(spark, tmp_path):
+    """Products are made up; a rating of exactly 5 lies outside the last bucket."""
+    from shelfline import schemas
+
+    ratings = [0.0, 0.99, 1.0, 4.99, 5.0, None]
+    rows = [(f"p{i}", "Sky-Blue", *[None] * 10, r, None, None) for i, r in enumerate(ratings)] + [("q", "blueish", *[None] * 10, 3.0, None, None)]
+    spark.createDataFrame(rows, schemas.PRODUCT).write.parquet(f"{tmp_path}/product.parquet")
+    found = {r.bucket_start: r.hits for r in search.search_blue_histogram(spark, str(tmp_path)).collect()}
+    assert found == {0.0: 2, 1.0: 1, 2.0: 0, 3.0: 0, 4.0: 1}

@@ -127,3 +127,14 @@ def test_command_line_knows_the_jobs():
     from shelfline.cli import jobs as registered
 
     assert {"store_reload", "nightly_shop_refresh", "customer_erasure", "product_history", "shopper_visits_stream", "autocomplete_table"} <= set(registered())
+
+
+def test_login_lookup_is_exact(spark, tmp_path):
+    """Accounts are made up; their emails differ in case and spaces only."""
+    from shelfline.plans import shoppers
+
+    emails = {"c1": "ann@example.com", "c2": "Ann@example.com", "c3": " ann@example.com", "c4": "ann@example.com", "c5": None}
+    rows = [(c, None, e, *[None] * 7) for c, e in emails.items()]
+    spark.createDataFrame(rows, schemas.SHOPPERS).write.parquet(f"{tmp_path}/shoppers.parquet")
+    for email, found in ((None, ["c1", "c4"]), ("Ann@example.com", ["c2"]), ("nobody", [])):
+        assert sorted(r.customer_id for r in shoppers.customer_login_lookup(spark, str(tmp_path), email).collect()) == found
