@@ -56,14 +56,30 @@ def typed_search_results(spark: SparkSession, root: str, limit: int = 10) -> Dat
     postings = search_index_build(spark, root).filter(F.col("field") == "name")
     searches = typed_searches(read_table(spark, root, "event_messages"))
     words = searches.select("q", F.explode(F.array_distinct(tokens("q"))).alias("token"))
-    hits = words.join(postings, "token").select("q", "product_id").distinct()
-    best = Window.partitionBy("q").orderBy(F.col("avg_rating").desc_nulls_last(), "product_id")
-    rated = hits.join(read_table(spark, root, "product").select("product_id", "name", "avg_rating"), "product_id")
-    return rated.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= limit).select(
+    products = read_table(spark, root, "product").select("product_id", "name", "avg_rating")
+    hits = words.join(best_of_tokens(postings, products, limit), "token").select("q", "product_id").distinct()
+    return _first_page(hits.join(products, "product_id"), "q", limit).select(
         "q", "position", "product_id", "name", "avg_rating"
     )
 
 
+def _first_page(rated: DataFrame, key: str, limit: int) -> DataFrame:
+    """The ``limit`` best rated rows of each ``key``, numbered from 1 in ``position``."""
+    best = Window.partitionBy(key).orderBy(F.col("avg_rating").desc_nulls_last(), "product_id")
+    return rated.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= limit)
+
+
+def best_of_tokens(postings: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """``(token, product_id)`` of each token's ``limit`` best rated products.
+
+    A product on the first page of a text is also among the best of each token
+    that it shares with the text. So pages can be put together from these rows,
+    and no text is joined with all products of a frequent token.
+    """
+    rated = postings.select("token", "product_id").join(products.select("product_id", "avg_rating"), "product_id")
+    return _first_page(rated, "token", limit).select("token", "product_id")
+
+
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
     return SG.build_dictionary(read_table(spark, root, "product"))
 

@@ -174,6 +174,14 @@ def test_typed_search_results(spark, tmp_path):
         ("Light blue", 1): "p0", ("Light blue", 2): "p1", ("Light blue", 3): "p4", **{("lamp", n): f"p{22 - n}" for n in range(1, 11)}}
 
 
+def test_few_products_of_a_frequent_token_reach_the_texts(spark):
+    """Products are made up: of those with a common token only a first page is joined with typed texts."""
+    products = spark.createDataFrame([(f"p{i:03}", "lamp", i % 7 / 2 if i % 5 else None) for i in range(200)], "product_id string, name string, avg_rating double")
+    postings = products.selectExpr("'lamp' as token", "product_id").union(spark.createDataFrame([("oak", "p005")], "token string, product_id string"))
+    found = sorted(tuple(r) for r in index.best_of_tokens(postings, products, 3).collect())
+    assert found == [("lamp", "p006"), ("lamp", "p013"), ("lamp", "p027"), ("oak", "p005")]
+
+
 def test_histogram_leaves_out_the_upper_end(spark, tmp_path):
     """Products are made up; a rating of exactly 5 lies outside the last bucket."""
     from shelfline import schemas
