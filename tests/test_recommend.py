@@ -78,6 +78,20 @@ def test_short_vectors_are_not_scored(spark):
     assert len(longest) == 50 and needed.agg(F.avg("n")).first()[0] < 25
 
 
+def test_candidate_pairs_are_not_shuffled(spark):
+    """Made-up ratings, some without an id: all pairs are there, and they leave the last step of the plan in many tasks."""
+    ids = [None, *range(40)]
+    ratings = spark.createDataFrame([(c, p) for c in ids for p in ids if c is None or (p or 0) % 7 == c % 7], "customer_id int, product_id int")
+    reviewed = ratings.union(spark.createDataFrame([(3, p) for p in range(40)] * 2 + [(99, 1)], ratings.schema))
+    pairs = R.candidate_pairs(ratings, reviewed)
+    known = {pair for pair in map(tuple, reviewed.collect()) if None not in pair}
+    want = [(c, p) for c in ids for p in ids if (c, p) not in known]
+    assert sorted(map(repr, map(tuple, pairs.collect()))) == sorted(map(repr, want))
+    last_steps = pairs._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Exchange" not in last_steps and "Join" not in last_steps
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_every_customer_gets_all_candidates(spark, sf01):
     """Reviewed products don't shorten a customer's list."""
     scored = {r[0]: r[1] for r in reviews.score_pairs(spark, sf01).groupBy("customer_id").count().collect()}
