@@ -78,6 +78,15 @@ def test_short_vectors_are_not_scored(spark):
     assert len(longest) == 50 and needed.agg(F.avg("n")).first()[0] < 25
 
 
+def test_needed_blocks_take_one_python_step(spark):
+    """A filter and the rows made from the number of blocks (made up here) don't evaluate it again."""
+    users = spark.range(9).select(F.col("id").cast("double").alias("length"), F.lit(2.0).alias("least"))
+    needed = users.withColumn("needed", R.needed_blocks(F.col("length"), F.col("least"), [3.0, 1.0, 0.5])).filter("needed > 1")
+    later = needed.select("length", F.explode(F.sequence(F.lit(1), F.col("needed") - 1)).alias("block"))
+    assert later._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, later.collect())) == sorted([(n, 1) for n in range(2, 9)] + [(n, 2) for n in range(4, 9)])
+
+
 def test_candidate_pairs_are_not_shuffled(spark):
     """Made-up ratings, some without an id: all pairs are there, and they leave the last step of the plan in many tasks."""
     ids = [None, *range(40)]
