@@ -64,9 +64,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove passages of 400 bytes or more that occur twice; ``n_chars`` follows the text."""
+    """Remove passages of over 50 words, or of 400 bytes or more, that occur twice; ``n_chars`` follows the text."""
     others = F.struct(*(docs[c] for c in docs.columns if c != "text"))
-    left = without_repeats(docs.select("doc_id", "text", others.alias("row")), length=400, whole_characters=True)
+    left = without_repeats(docs.select("doc_id", "text", others.alias("row")), length=400, words=51, whole_characters=True)
     texts = left.select("row.*", F.decode("kept", "UTF-8").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -38,6 +38,17 @@ def test_stages(spark, tmp_path):
     assert sorted(seen["packing"]) == list(range(84))
 
 
+def test_passages_of_over_50_words_are_cut(spark):
+    rng = random.Random(10)
+    long, short = words(rng, 51), words(rng, 45)
+    assert 200 < len(short) < len(long) < 400
+    texts = [f"{words(rng, 60)}\n{p}\n{words(rng, 60)}" for p in (long, long, short, short)]
+    docs = spark.createDataFrame([(i, t, "xx", "web", len(t), "", 0, 0) for i, t in enumerate(texts)], COLUMNS)
+    left = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [left[i].text for i in range(4)] == [t.replace(f"\n{long}\n", "") for t in texts]
+    assert all(r.n_chars == len(r.text) for r in left.values())
+
+
 def test_unlearned_languages_are_dropped(spark, tmp_path):
     """Languages made up for the test: each has its own syllables."""
     rng = random.Random(9)

@@ -62,3 +62,12 @@ def test_whole_characters_stay():
     assert repeats.cut(data, [{"first": 2, "end": 5}], True) == ("aé€c".encode(), 1)
     assert repeats.cut(data, [{"first": 0, "end": 3}, {"first": 3, "end": 4}], True) == ("€c".encode(), 1)
     assert repeats.cut(data, [{"first": 5, "end": 6}], True) == (data, 1)
+
+
+def test_long_passages_are_joined_and_measured():
+    data = b"one two three four five six"
+    near = [{"first": 0, "end": 8}, {"first": 4, "end": 14}, {"first": 14, "end": 20}]
+    assert repeats.long_passages(data, near, 5, 14, 9) == [{"first": 0, "end": 14}]
+    assert repeats.long_passages(data, near, 5, 15, 3) == [{"first": 0, "end": 14}]
+    assert repeats.long_passages(data, near, 5, 15, 4) == []
+    assert repeats.long_passages(data, near, 6, 10, 9) == [{"first": 4, "end": 14}]
