shopper_visits_stream: merge pieces of visits with one shuffle

Symptom: The job shuffled several times the size of the messages it reads; the same pieces of visits were dealt out again for each step.
Evidence: Over 1.8 million messages (0.05 GB), 366 MB were shuffled and 409 MB read back in seven exchanges: one to drop redelivered messages, two to form a batch's pieces, four to store the visits. The last of these ran the merging twice, once to sample it.
Fix: A batch appends its ten-minute pieces without sorting them by customer. Publishing deals the pieces out once, by ranges of customers, and finds replayed copies, merges the visits and writes the table in that layout. Running totals over one sort replace the hash tables of the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1499 -> 1118 s, shuffle 3.90 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.48 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 6088 -> 4727 s, shuffle 23.37 -> 11.15 GB, spill 3.05 -> 0.00 GB, read 5.55 -> 8.85 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 1208 -> 671 MB; with hot keys, at 1 GB of input CPU 1381 -> 991 s, shuffle 3.90 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.48 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -38,21 +38,34 @@ class VisitPaths:
         return cls(f"{base}/visit_pieces", f"{base}/visits", f"{base}/_checkpoint")
 
 
-def merge_visits(pieces: DataFrame) -> DataFrame:
-    """Visits from pieces of visits, which may be single actions.
+def visit_pieces(found: DataFrame) -> DataFrame:
+    """Pieces of visits: a customer's actions of the same ten minutes together.
 
-    Pieces that start in the same ten minutes are put together first, in every
-    task, so that a busy customer brings few rows to the sort.
+    Every task adds up its own first, so a busy customer brings few rows to the shuffle.
     """
-    sums = [F.sum(c).alias(c) for c in ("actions", *COUNTED)]
-    ends = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     ten_minutes = F.window(F.col("started_at"), "10 minutes")["start"]
-    near = pieces.groupBy("customer_id", ten_minutes.alias("near")).agg(*ends, *sums)
+    ends = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+    sums = [F.sum(c).alias(c) for c in ("actions", *COUNTED)]
+    return found.groupBy("customer_id", ten_minutes.alias("near")).agg(*ends, *sums).drop("near")
+
+
+def merge_visits(pieces: DataFrame) -> DataFrame:
+    """Visits from pieces of visits.
+
+    One sort by customer and time serves all steps: a visit's counts are the
+    running totals at its last piece, less those at the last piece of the visit
+    before.
+    """
     by_time = Window.partitionBy("customer_id").orderBy("started_at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce(F.col("started_at") >= before + F.expr(f"INTERVAL {PAUSE}"), F.lit(True)).cast("int")
-    numbered = near.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(by_time))
-    return numbered.groupBy("customer_id", "visit").agg(*ends, *sums).drop("visit")
+    starts = F.coalesce(F.col("started_at") >= before + F.expr(f"INTERVAL {PAUSE}"), F.lit(True))
+    totals = {c: F.sum(c).over(so_far) for c in ("actions", *COUNTED)}
+    last = pieces.withColumn("starts", starts).withColumns({
+        "began": F.max(F.when(F.col("starts"), F.col("started_at"))).over(so_far), "ended_at": F.max("ended_at").over(so_far),
+        "is_last": F.lead("starts", 1, True).over(by_time), **totals,
+    }).filter("is_last")
+    return last.select("customer_id", F.col("began").alias("started_at"), "ended_at", *((F.col(c) - F.lag(c, 1, 0).over(by_time)).alias(c) for c in totals))
 
 
 def actions(messages: DataFrame) -> DataFrame:
@@ -66,29 +79,35 @@ def actions(messages: DataFrame) -> DataFrame:
 
 
 def current_visits(spark: SparkSession, paths: VisitPaths) -> tuple[DataFrame, int]:
-    """All visits so far, and the last batch they include."""
+    """All visits so far, and the last batch they include.
+
+    The pieces are shuffled once, into ranges of customers; all later steps and
+    the stored table keep that layout.
+    """
     record, pieces = current_record(spark, paths.visits), read_if_exists(spark, paths.pieces)
     through = record[1] if record else -1
     found = spark.read.schema(VISITS).parquet(record[0]) if record else spark.createDataFrame([], VISITS)
+    found = found.withColumn("batch_id", F.lit(-1).cast("long"))
     if pieces is not None:
         later = pieces.filter(F.col("batch_id") > through)
         through = max(through, later.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
-        # A replayed batch writes the same pieces again.
-        once = later.filter(F.col("batch_id") <= through).dropDuplicates(["batch_id", "customer_id", "started_at"])
-        found = found.unionByName(once.drop("batch_id"))
-    return merge_visits(found), through
+        found = found.unionByName(later.filter(F.col("batch_id") <= through))
+    # A replayed batch writes the same pieces again. The sort that finds these copies also serves the merging.
+    copies = Window.partitionBy("customer_id", "started_at", "batch_id").orderBy("ended_at")
+    once = found.repartitionByRange("customer_id").withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
+    return merge_visits(once.drop("copy", "batch_id")), through
 
 
 def publish_visits(spark: SparkSession, paths: VisitPaths) -> str:
     """Replace the visits table by one with all pieces merged; visits that were joined or extended are gone from it."""
     found, through = current_visits(spark, paths)
-    return publish_table(found, paths.visits, sort_by=["customer_id", "started_at"], through_batch=through)
+    return publish_table(found, paths.visits, sort_by=["customer_id", "started_at"], through_batch=through, global_sort=False)
 
 
 def process_batch(paths: VisitPaths, publish_every: int | None = None):
     """The ``foreachBatch`` handler: append the batch's pieces of visits, and publish the table every so many batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_visits(actions(batch)).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(paths.pieces)
+        visit_pieces(actions(batch)).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(paths.pieces)
         if publish_every and (batch_id + 1) % publish_every == 0:
             publish_visits(batch.sparkSession, paths)
 

@@ -123,6 +123,39 @@ def test_visits_in_any_order(spark, tmp_path):
     assert rows_of(VS.current_visits(spark, paths)[0]) == want
 
 
+def test_visits_are_merged_with_one_shuffle(spark, capsys):
+    """A replayed batch, one without actions, a late action and a stored table, merged after one exchange of the pieces."""
+    start = dt.datetime(2026, 1, 1)
+
+    def batch(*found):
+        rows = [("events", 0, i, None, value, start + dt.timedelta(minutes=minute)) for i, (minute, value) in enumerate(found)]
+        return spark.createDataFrame(rows, schemas.EVENT_MESSAGES)
+
+    click = '{"customer_id": "%s", "type": "click"}'
+    odd = [(1, None), (2, ""), (3, "{"), (4, '{"customer_id": null, "type": "click"}'), (5, '{"customer_id": "a"}'), (6, '{"customer_id": 7, "type": "view"}')]
+    paths = VS.VisitPaths.under(new_run_dir(spark, "test_visit_shuffles"))
+    handle = VS.process_batch(paths)
+    first = batch((0, click % "a"), (0, click % "a"), (25, click % "a"), (60, click % "a"), (0, click % ""), *odd)
+    handle(first, 0)
+    handle(first, 0)
+    VS.publish_visits(spark, paths)
+    handle(batch(*odd), 1)
+    for _ in range(2):
+        handle(batch((40, click % "a"), (60, click % "b")), 2)
+    found, through = VS.current_visits(spark, paths)
+    minutes = lambda t: (t - start).total_seconds() / 60
+    want = [("", 0, 0, 1), ("a", 0, 60, 5), ("b", 60, 60, 1)]
+    assert through == 2 and sorted((r.customer_id, minutes(r.started_at), minutes(r.ended_at), r.actions) for r in found.collect()) == want
+    capsys.readouterr()
+    found.sortWithinPartitions("customer_id", "started_at").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "rangepartitioning(customer_id" in plan
+    # A busy customer's actions are added up before they are shuffled.
+    VS.visit_pieces(VS.actions(first)).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("partial_sum")
+
+
 def test_command_line_knows_the_jobs():
     from shelfline.cli import jobs as registered
 
