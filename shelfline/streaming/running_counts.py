@@ -104,9 +104,10 @@ def running_counts(stream: DataFrame, grains=TG.GRAINS, watermark: str | None =
     bounds the state; messages later than that are dropped.
     """
     if watermark is None:
-        msgs = unseen_messages(stream)
+        # A message's time is computed once, in a column of its own, and not again for every label.
+        msgs = unseen_messages(stream).select(TG.epoch_millis("msg_time").alias("_ms"))
         labels = F.array(
-            *[F.struct(F.lit(g).alias("t"), TG.bucket_label(F.col("msg_time"), g).alias("l")) for g in grains]
+            *[F.struct(F.lit(g).alias("t"), TG.label_from_millis("_ms", g).alias("l")) for g in grains]
         )
         counts = (
             msgs.select(F.explode(labels).alias("b"))

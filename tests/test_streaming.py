@@ -259,3 +259,17 @@ def test_state_follows_the_gaps(spark, tmp_path):
     # The operators of the plan are numbered from the sink, so the offsets' state is the second.
     state = spark.read.format("statestore").option("operatorId", 1).load(paths.checkpoint).select("value.groupState.*").collect()
     assert sorted(len(r.starts) // 8 for r in state) == [1, 2]
+
+
+def test_running_counts_compute_a_message_time_once(spark, tmp_path, capsys):
+    """The labels of all grains share the message's time; odd times keep the labels of the batch counts."""
+    times = [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(1970, 1, 1), dt.datetime(2024, 2, 29, 12, 0, 0, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1)]
+    messages = spark.createDataFrame([("events", 0, i, None, None, t) for i, t in enumerate(times)], schemas.EVENT_MESSAGES)
+    messages.union(messages.limit(2)).write.parquet(f"{tmp_path}/event_messages.parquet")
+    stream = table_stream(spark, str(tmp_path), "event_messages")
+    paths = RC.RunningCountPaths.under(new_run_dir(spark, "test_label_times"))
+    RC.start_running_counts(stream, paths, available_now=True).awaitTermination()
+    assert rows_of(RC.latest_counts(spark, paths)) == rows_of(events.EV.rollup(messages))
+    capsys.readouterr()
+    RC.running_counts(stream).explain()
+    assert capsys.readouterr().out.count("hour(") == 1
