@@ -64,6 +64,16 @@ def archived_days(spark: SparkSession, archive_path: str, days: DataFrame) -> Da
     return read_if_exists(spark, f"{archive_path}/{{{','.join(folders)}}}", reader=reader)
 
 
+def rows_to_store(msgs: DataFrame) -> DataFrame:
+    """Archive rows of messages in ranges of day and message key, as they are stored.
+
+    The messages are shuffled as they came, which is less than the archive rows
+    hold, and made into rows where they are written.
+    """
+    dealt = msgs.repartitionByRange(F.to_date(TG.as_wallclock("msg_time")), *schemas.MESSAGE_KEY)
+    return EV.enrich(dealt).sortWithinPartitions(*DAY, *schemas.MESSAGE_KEY)
+
+
 def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
     """Append the batch's not yet archived messages; return the messages no earlier batch archived.
 
@@ -76,9 +86,8 @@ def archive_batch(msgs: DataFrame, batch_id: int, archive_path: str) -> DataFram
     if known is not None:
         to_write = msgs.join(known.select(*schemas.MESSAGE_KEY), schemas.MESSAGE_KEY, "left_anti")
         fresh = msgs.join(known.filter(F.col("batch_id") < batch_id).select(*schemas.MESSAGE_KEY), schemas.MESSAGE_KEY, "left_anti")
-    rows = EV.enrich(to_write).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    order = [*DAY, *schemas.MESSAGE_KEY]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy(*DAY).parquet(archive_path)
+    rows = rows_to_store(to_write).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("append").partitionBy(*DAY).parquet(archive_path)
     return fresh
 
 
@@ -101,7 +110,7 @@ def process_batch(paths: EventJobPaths, initial: DataFrame | None = None, compac
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Deduplicate once; the archive write, the lookup and the delta reuse it.
-        msgs = EV.distinct_messages(batch.select(*schemas.EVENT_MESSAGES.fieldNames())).persist()
+        msgs = EV.distinct_messages(batch.select(*schemas.MESSAGE_KEY, "msg_time", "msg_value")).persist()
         try:
             fresh = archive_batch(msgs, batch_id, paths.archive)
             if deltas:

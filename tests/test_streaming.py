@@ -273,3 +273,18 @@ def test_running_counts_compute_a_message_time_once(spark, tmp_path, capsys):
     capsys.readouterr()
     RC.running_counts(stream).explain()
     assert capsys.readouterr().out.count("hour(") == 1
+
+
+def test_archive_rows_are_made_after_the_shuffle(spark, capsys):
+    """Rows hold more than their messages, so messages are shuffled; messages without a value or key stay, in order of day and key."""
+    times = [dt.datetime(2025, 12, 31, 23, 59, 59), dt.datetime(2026, 1, 1), dt.datetime(2025, 2, 28, 1, 2, 3)]
+    rows = [("events", 0, 5 - i, None, None if i % 2 else "{", times[i % 3]) for i in range(6)]
+    messages = spark.createDataFrame(rows, schemas.EVENT_MESSAGES)
+    stored = ES.rows_to_store(messages)
+    assert rows_of(stored) == rows_of(events.EV.enrich(messages))
+    assert [(r.year, r.month, r.day, r.kafka_offset) for r in stored.collect()] == [
+        (2025, 1, 28, 0), (2025, 1, 28, 3), (2025, 11, 31, 2), (2025, 11, 31, 5), (2026, 0, 1, 1), (2026, 0, 1, 4)]
+    capsys.readouterr()
+    ES.rows_to_store(messages).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("md5(") < plan.index("Exchange")
