@@ -100,7 +100,8 @@ def publish_parts(df: DataFrame, table_root: str, part: Column, sort_by: Sequenc
     write_table(df.withColumn("part", part), f"{version}/rows", sort_by=["part", *sort_by], partition_by=["part"])
     folders = current_parts(spark, table_root)
     written = read_if_exists(spark, f"{version}/rows")  # None if there were no rows
-    names = [row["part"] for row in written.select("part").distinct().collect()] if written is not None else []
+    # A row's part is in its file's path, so the names need no rows read.
+    names = {file.rpartition("/part=")[2].partition("/")[0] for file in written.inputFiles()} if written is not None else ()
     folders |= {name: f"{version}/rows/part={name}" for name in names}
     spark.createDataFrame(list(folders.items()), "part string, folder string").coalesce(1).write.parquet(f"{version}/parts")
     _record(spark, table_root, version, through_batch)

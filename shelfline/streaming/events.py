@@ -148,14 +148,14 @@ def archive_rows(spark: SparkSession, paths: EventJobPaths) -> DataFrame:
 
 
 def _later_counts(spark: SparkSession, paths: EventJobPaths, through: int, upto: int | None = None) -> DataFrame:
-    """Counts of the batches after ``through``, each batch once."""
+    """Counts of the batches after ``through``, each batch once, with their ``batch_id``."""
     deltas = read_if_exists(spark, paths.deltas)
     if deltas is None:
-        return spark.createDataFrame([], schemas.ROLLUP)
+        return spark.createDataFrame([], schemas.ROLLUP).withColumn("batch_id", F.lit(-1).cast("long"))
     later = deltas.filter(F.col("batch_id") > through)
     if upto is not None:
         later = later.filter(F.col("batch_id") <= upto)
-    return later.dropDuplicates(["batch_id", *schemas.ROLLUP_KEY]).select(*schemas.ROLLUP_COLUMNS)
+    return later.dropDuplicates(["batch_id", *schemas.ROLLUP_KEY])
 
 
 def rollup_totals(spark: SparkSession, paths: EventJobPaths, initial: DataFrame) -> DataFrame:
@@ -174,10 +174,11 @@ def compact_rollups(spark: SparkSession, paths: EventJobPaths, initial: DataFram
     readers, so compacting inside the stream is safe. Months without new counts keep their files.
     """
     record = current_record(spark, paths.totals)
-    through = last = -1 if record is None else record[1]
-    deltas = read_if_exists(spark, paths.deltas)
-    if deltas is not None:
-        newest = upto_batch if upto_batch is not None else deltas.agg(F.max("batch_id").alias("m")).first()["m"]
-        last = max(through, -1 if newest is None else newest)
-    add_counts(_later_counts(spark, paths, through, last), paths.totals, initial, through_batch=last)
+    through = -1 if record is None else record[1]
+    counts = _later_counts(spark, paths, through, upto_batch).persist()  # read for the newest batch and again for the totals
+    try:
+        newest = upto_batch if upto_batch is not None else counts.agg(F.max("batch_id")).first()[0]
+        add_counts(counts, paths.totals, initial, through_batch=max(through, -1 if newest is None else newest))
+    finally:
+        counts.unpersist()
     return read_totals(spark, paths.totals)

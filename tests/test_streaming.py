@@ -288,3 +288,22 @@ def test_archive_rows_are_made_after_the_shuffle(spark, capsys):
     ES.rows_to_store(messages).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.rindex("md5(") < plan.index("Exchange")
+
+
+def test_new_counts_are_read_once_for_the_totals(spark, monkeypatch):
+    """Without counts, with a replayed batch and with nothing new, the totals and the last batch they include are right."""
+    rows = [("events", 0, i, None, "{}", dt.datetime(2025, 12, 1) + dt.timedelta(days=i)) for i in range(40)]
+    messages = spark.createDataFrame(rows, schemas.EVENT_MESSAGES)
+    initial = events.EV.rollup(messages.limit(1))
+    paths = ES.EventJobPaths.under(new_run_dir(spark, "test_counts_read"))
+    assert rows_of(ES.compact_rollups(spark, paths, initial)) == rows_of(initial)
+    assert ES.current_record(spark, paths.totals)[1] == -1
+    for batch_id in (0, 1, 1):
+        ES.process_batch(paths)(messages.filter(f"kafka_offset % 2 = {batch_id}"), batch_id)
+    want = rows_of(events.EV.merge_rollups(initial, events.EV.rollup(messages)))
+    read, reads = ES.read_if_exists, []
+    monkeypatch.setattr(ES, "read_if_exists", lambda session, path, **more: reads.append(path) or read(session, path, **more))
+    for _ in range(2):
+        assert rows_of(ES.compact_rollups(spark, paths, initial)) == want
+        assert ES.current_record(spark, paths.totals)[1] == 1
+    assert reads == [paths.deltas] * 2
